@@ -33,7 +33,7 @@ def grouping_levels(
     keys = keys or []
     n = len(dims)
     sets = [[*keys, *lvl] for _, lvl in levels]
-    grouped = df.groupingSets(sets, *keys, *dims).agg(*aggs, F.grouping_id(*dims).alias("_gid"))
+    grouped = df.groupingSets(sets, *keys, *dims).agg(*aggs, F.grouping_id().alias("_gid"))
     label = None
     for name, lvl in levels:
         gid = sum(1 << (n - 1 - i) for i, d in enumerate(dims) if d not in lvl)

@@ -78,10 +78,13 @@ class Workspace:
             return False
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        """Read a stored table; with ``schema``, columns come back in its order.
+
+        (Partition columns otherwise come last.)
+        """
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def read_partition(self, name: str, column: str, value, schema: StructType | None = None) -> DataFrame:
         """Rows of one partition; the filter prunes the directory listing."""
@@ -152,3 +155,9 @@ class Workspace:
         first_missing = next((i for i, s in enumerate(steps) if str(s) not in done), len(steps))
         for s in steps[first_missing:]:
             self.replace_partitions(build(s), name, [partition_col])
+
+    def ensure_partition(self, name: str, column: str, value, build, schema: StructType) -> DataFrame:
+        """Read partition ``value`` of table ``name``, building and storing it first if absent."""
+        if str(value) not in self.partition_values(name, column):
+            self.replace_partitions(build(), name, [column])
+        return self.read_partition(name, column, value, schema)
