@@ -154,7 +154,16 @@ class Workspace:
         done = set(self.partition_values(name, partition_col))
         first_missing = next((i for i, s in enumerate(steps) if str(s) not in done), len(steps))
         for s in steps[first_missing:]:
-            self.replace_partitions(build(s), name, [partition_col])
+            self.write_partition(build(s), name, partition_col, s)
+
+    def write_partition(self, df: DataFrame, name: str, column: str, value) -> None:
+        """Replace partition ``column=value`` of table ``name`` with ``df`` (which holds only that value).
+
+        Writes straight into the partition folder, which the output committer
+        publishes on commit; reads of the table discover the partition column
+        from the folder name.
+        """
+        df.drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
     def ensure_partition(self, name: str, column: str, value, build, schema: StructType) -> DataFrame:
         """Read partition ``value`` of table ``name``, building and storing it first if absent."""
