@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimforge.operators import facts, quality
 from dimforge.operators.relational import distinct_by_key, find_duplicates
 from dimforge.plans.graph import APPEARANCE_KEY, appearances
+from dimforge.sources.layout import clustered
 from dimforge.sources.storage import Workspace
 from dimforge.sources.tables import read_table
 
@@ -59,7 +60,10 @@ def game_details_fact_load(spark: SparkSession, root: str) -> DataFrame:
     check = quality.unique_key(staged, ["dim_game_id", "dim_team_id", "dim_player_id"]).first()
     if not check["passed"]:
         raise ValueError(f"fact key is not unique: {check['failed_rows']} rows share a key")
-    ws.replace_partitions(staged, "fct_game_details", ["dim_game_date"])
+    # Range-cluster on (date, game) so each task writes few date folders (few, larger files)
+    # while a busy date is still split across tasks.
+    laid = clustered(staged, ["dim_game_date"], ["dim_game_date", "dim_game_id"])
+    ws.replace_partitions(laid, "fct_game_details", ["dim_game_date"])
     return ws.read("fct_game_details", staged.schema)
 
 

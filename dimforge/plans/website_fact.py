@@ -20,6 +20,7 @@ from dimforge.operators import quality, web
 from dimforge.operators.ranges import ipv4_number, range_lookup
 from dimforge.operators.relational import drop_exact_repeats
 from dimforge.plans.webdata import DEFAULT_MONTH, calendar, month_hits
+from dimforge.sources.layout import clustered
 from dimforge.sources.storage import Workspace
 from dimforge.sources.tables import read_table
 
@@ -87,7 +88,7 @@ def website_events_fact_load(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     fact, quarantine = fact_frame(spark, root)
     ws.overwrite(quarantine, "web_events_quarantine")
-    ws.overwrite(fact, "fct_website_events_staging", ["ds"])
+    ws.overwrite(clustered(fact, ["ds"], ["ds", "dim_hostname"]), "fct_website_events_staging", ["ds"])
     staged = ws.read("fct_website_events_staging", fact.schema)
     passing = partition_checks(staged).where("passed").select("ds")
     ws.replace_partitions(staged.join(passing, "ds", "left_semi"), "fct_website_events", ["ds"])
