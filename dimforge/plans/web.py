@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -37,16 +37,10 @@ def traffic_breakdown(spark: SparkSession, root: str) -> DataFrame:
     the total is a window over the handful of channel rows.
     """
     per_channel = referrer_channels(spark, root).groupBy("channel").agg(F.sum("hits").cast("bigint").alias("hits"))
-    total = F.sum("hits").over(web_window())
+    total = F.sum("hits").over(Window.partitionBy(F.lit(1)))
     return per_channel.select("channel", "hits", (F.col("hits") / total).alias("share"))
 
 
-def web_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(1))
-
-
 def _dashboard_rows(spark: SparkSession, root: str) -> DataFrame:
     ev = read_table(spark, root, "web_events", ["device_id", "referrer", "url"])
     devices = read_table(spark, root, "devices", ["device_id", "browser_type", "os_type"])
