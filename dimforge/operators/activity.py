@@ -31,11 +31,14 @@ def datelist_step(
     prepended, the rest are carried unchanged; keys never drop out.  Re-running
     a day is harmless: a day already at the head of a list is not added again.
     """
-    today = active.select(*keys).distinct().withColumn("_active", F.lit(True))
-    merged = prev.select(*keys, list_col).join(today, keys, "full")
-    old = F.coalesce(F.col(list_col), F.array().cast("array<date>"))
+    carried = prev.select(*keys, F.col(list_col).alias("_l"), F.lit(False).alias("_a"))
+    today = active.select(*keys, F.lit(None).cast("array<date>").alias("_l"), F.lit(True).alias("_a"))
+    # A union and one hash aggregate on the keys: a single exchange and no sort,
+    # where a full outer join would shuffle and sort both sides.
+    merged = carried.unionByName(today).groupBy(*keys).agg(F.max("_l").alias("_l"), F.bool_or("_a").alias("_a"))
+    old = F.coalesce(F.col("_l"), F.array().cast("array<date>"))
     new_list = F.when(
-        F.col("_active") & ~F.array_contains(old, F.lit(day)),
+        F.col("_a") & ~F.array_contains(old, F.lit(day)),
         F.concat(F.array(F.lit(day)), old),
     ).otherwise(old)
     return merged.select(*keys, new_list.alias(list_col), F.lit(day).alias(snapshot_col))
