@@ -11,6 +11,7 @@ in them from its rank within its bin, so pieces are never gathered anywhere.
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
 
@@ -27,7 +28,8 @@ from dimforge.llm.words import slices
 
 GRAIN = 16
 _CACHED = 1 << 20
-_ODD_SPACE = dict.fromkeys(range(0x1C, 0x20))  # white space to Python, but not to the tokenizer
+_ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
+_JOINED = 256
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -38,11 +40,26 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for entry, i in vocabulary.items() if entry.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word.  Words of letters only are encoded many at a time and told apart by their last ids."""
+        plain = [w for w in words if w.isalpha()]
+        groups = [plain[k : k + _JOINED] for k in range(0, len(plain), _JOINED)]
+        found = {}
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, np.uint32)]) + 1) * 4
+            if len(ends) == len(group):
+                found.update(zip(group, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        rest = [w for w in words if w not in found]
+        return found | dict(zip(rest, self._encode(rest)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text.
 
@@ -50,14 +67,14 @@ class WordEncoder:
         A full stop or comma after a letter is a word of its own as well, as are equal ASCII words
         that differ in case; splitting these off keeps the number of words to encode small.
         """
-        words = [t.split() if t.translate(_ODD_SPACE) == t else None for t in texts]
+        words = [None if _ODD_SPACE.search(t) else t.split() for t in texts]
         new = set().union(*(w for w in words if w)).difference(self.known)
         if len(self.known) + len(new) > _CACHED:
             self.known.clear()
             new = set().union(*(w for w in words if w))
         bare = {w: self._bare(w) for w in new}
         ask = list({b for b, _ in bare.values()}.difference(self.known) | {".", ","})
-        found = dict(zip(ask, self._encode(ask)))
+        found = self._encode_words(ask)
         known = self.known
         for word, (b, mark) in bare.items():
             known[word] = (found[b] if b in found else known[b]) + (found[mark] if mark else b"")
@@ -69,7 +86,7 @@ class WordEncoder:
             low = word
         else:
             low = word.lower()
-        if len(low) > 1 and low[-1] in ".," and low[-2].isalpha():
+        if len(low) > 1 and low[-1] in ".," and low[-2].lower().isalpha():
             return low[:-1], low[-1]
         return low, ""
 
