@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import bpe, fingerprint, language_id, length_histogram, packing, quality_classifier, quality_rules
+from dimforge.llm import bpe, fingerprint, language_id, length_histogram, packing, quality_classifier, quality_rules, similarity_join
 from dimforge.sources.tables import read_table
 
 
@@ -56,6 +56,11 @@ def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge(read_table(spark, root, "documents"))
 
 
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word sequences."""
+    return similarity_join.similar_documents(read_table(spark, root, "documents"), size=4, percent=85)
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
     return packing.pack(read_table(spark, root, "documents"), tokenizer_model("word_bpe_49k.json"))
