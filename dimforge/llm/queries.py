@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import bpe, fingerprint, language_id, length_histogram, packing, quality_classifier, quality_rules, similarity_join
+from dimforge.llm import bpe, fingerprint, language_id, length_histogram, packing, passage_dedup, quality_classifier, quality_rules, similarity_join
 from dimforge.sources.tables import read_table
 
 
@@ -38,6 +38,11 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     return length_histogram.length_histogram(length_histogram.token_counts(read_table(spark, root, "documents"), model))
 
 
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that a document shares with an earlier one; a row per passage."""
+    return passage_dedup.repeated_passages(read_table(spark, root, "documents"))
+
+
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.round_trip_digests(read_table(spark, root, "documents"), tokenizer_model("byte_bpe_50k.json"))

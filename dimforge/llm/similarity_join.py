@@ -171,7 +171,7 @@ def spanning_links(keys: np.ndarray, values: list[np.ndarray], percent: int, sid
     return keys[label[other]].tolist(), keys[other].tolist()
 
 
-def _links(groups: DataFrame, percent: int) -> DataFrame:
+def spanning_links_by_group(groups: DataFrame, percent: int) -> DataFrame:
     """Compare the members of each group (``component``, ``key``, ``value``), a pair of blocks at a time."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
@@ -229,7 +229,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, key long, value binary"), "sets")
     sets = described.where("value IS NOT NULL").join(groups, F.col("key") == F.col("node")).groupBy("component", "key").agg(F.first("value").alias("value"))
-    linked = connected_components(_links(sets, percent)).withColumnRenamed("component", "lowest_key")
+    linked = connected_components(spanning_links_by_group(sets, percent)).withColumnRenamed("component", "lowest_key")
     keyed = described.select("doc_id", "n_shingles", "key").join(linked, F.col("key") == F.col("node"), "left").withColumn("of", F.coalesce("lowest_key", "key"))
     smallest = keyed.where("n_shingles > 0").groupBy("of").agg(F.min("doc_id").alias("smallest"))
     named = keyed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("of")).alias("of")).join(smallest, "of", "left")
