@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import bpe, fingerprint, language_id, length_histogram, packing, passage_dedup, quality_classifier, quality_rules, similarity_join
+from dimforge.llm import bpe, fingerprint, language_id, language_model, length_histogram, packing, passage_dedup, quality_classifier, quality_rules, similarity_join
 from dimforge.sources.tables import read_table
 
 
@@ -32,6 +32,11 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_classifier.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"), fold(4, 2))
 
 
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document under a model of four fifths of them."""
+    return language_model.score_documents(read_table(spark, root, "documents"), fold(5, 1))
+
+
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens kept or lost under every context limit; a row per distinct length."""
     model = tokenizer_model("byte_bpe_50k.json")

@@ -57,7 +57,7 @@ class Words:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets = _LOWER[data], offsets
         n = len(data)
-        inside = ~_IS_SPACE[data]
+        inside = self.inside = ~_IS_SPACE[data]
         before, after = np.zeros(n, bool), np.zeros(n, bool)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         edges = offsets[offsets < n]
