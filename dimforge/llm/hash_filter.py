@@ -1,7 +1,7 @@
-"""Fixed-size bitmaps over the values of a 64-bit hash.
+"""Bitmaps of bounded size over the values of a 64-bit hash.
 
-A bitmap answers "may this hash belong to the set?" without false negatives.  Its size is a
-constant, so it can go to every task whatever the amount of data; when a set outgrows it, more
+A bitmap answers "may this hash belong to the set?" without false negatives.  Its size is
+bounded, so it can go to every task whatever the amount of data; when a set outgrows it, more
 hashes pass that don't belong, which costs time and never a result.
 """
 
@@ -12,36 +12,32 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dimforge.llm.compact import spread, squeeze
 
 BITS = 26
 _COUNTED_BITS = 32
 _FLUSH = 1 << 22
-_CODEC = pa.Codec("zstd")
 
 
 def sections(spark) -> int:
     """Number of ranges in which hashes are counted (as bits): several for every shuffle partition."""
-    return min(BITS - 3, max(8, (8 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
-
-
-def _squeeze(values: np.ndarray) -> bytes:
-    """Sorted 32-bit values as compressed differences, byte by byte."""
-    steps = np.diff(values, prepend=np.uint32(0)).astype("<u4")
-    return len(steps).to_bytes(4, "little") + _CODEC.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
-
-
-def _spread(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:4], "little")
-    planes = np.frombuffer(_CODEC.decompress(data[4:], 4 * n), np.uint8).reshape(4, n)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.uint32)
+    return min(19, max(8, (8 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
 
 
 def maybe_in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - BITS)
+    at = hashes >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 != 0
 
 
-def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], least: int) -> np.ndarray:
+def bits_for(texts: DataFrame) -> int:
+    """Size of a bitmap (as bits) that most repeated hashes of ``texts`` leave mostly empty, up to 128 MB."""
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return min(30, max(22, (size // 4).bit_length()))
+
+
+def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], least: int, bits: int = BITS) -> np.ndarray:
     """Bitmap of the hashes that ``hashes_of`` yields at least ``least`` times over all rows.
 
     Hashes are counted exactly up to collisions of their first 32 bits.  Every task sends each
@@ -56,7 +52,7 @@ def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.nd
             values = np.sort(np.concatenate(held) if held else np.zeros(0, np.uint32))
             edges = np.searchsorted(values, np.arange((1 << parts) + 1, dtype=np.uint64) << np.uint64(_COUNTED_BITS - parts))
             full = np.flatnonzero(np.diff(edges))
-            return pa.record_batch([pa.array(full, pa.int32()), pa.array([_squeeze(values[edges[k] : edges[k + 1]]) for k in full], pa.binary())], names=["section", "data"])
+            return pa.record_batch([pa.array(full, pa.int32()), pa.array([squeeze(np.diff(values[edges[k] : edges[k + 1]], prepend=np.uint32(0)).astype("<u4")) for k in full], pa.binary())], names=["section", "data"])
 
         for batch in batches:
             for values in hashes_of(batch):
@@ -69,15 +65,15 @@ def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.nd
             yield flush()
 
     def count(table: pa.Table) -> pa.Table:
-        values = np.sort(np.concatenate([_spread(d) for d in table["data"].to_pylist()]))
+        values = np.sort(np.concatenate([np.cumsum(spread(d), dtype=np.uint32) for d in table["data"].to_pylist()]))
         # A value that occurs often enough equals the one ``least - 1`` places on.
         often = values[: len(values) - least + 1][values[: len(values) - least + 1] == values[least - 1 :]] if len(values) >= least else values[:0]
-        bits = np.zeros(1 << (BITS - parts), np.uint8)
-        bits[(often >> np.uint32(_COUNTED_BITS - BITS)) & np.uint32(len(bits) - 1)] = 1
-        return pa.table({"section": table["section"][:1].cast(pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+        flags = np.zeros(1 << (bits - parts), np.uint8)
+        flags[(often >> np.uint32(_COUNTED_BITS - bits)) & np.uint32(len(flags) - 1)] = 1
+        return pa.table({"section": table["section"][:1].cast(pa.int32()), "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
     counted = rows.mapInArrow(send, "section int, data binary").groupBy("section").applyInArrow(count, "section int, bits binary")
-    bitmap = np.zeros(1 << (BITS - 3), np.uint8)
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
     width = len(bitmap) >> parts
     for row in counted.toLocalIterator():  # together as large as the bitmap
         bitmap[row["section"] * width : (row["section"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)

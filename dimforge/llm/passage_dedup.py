@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from dimforge.llm.hash_filter import frequent_hashes, maybe_in
+from dimforge.llm.hash_filter import bits_for, frequent_hashes, maybe_in
 from dimforge.llm.scratch import stored
 from dimforge.llm.similarity_join import spanning_links_by_group
 from dimforge.llm.words import mix, slices, words_of
@@ -100,7 +100,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     bands = bands_for(percent)
-    repeated = frequent_hashes(texts.select("text"), lambda batch: (np.concatenate(Paragraphs(part, size, bands).bands) for part in slices(batch)), 2)
+    repeated = frequent_hashes(texts.select("text"), lambda batch: (np.concatenate(Paragraphs(part, size, bands).bands) for part in slices(batch)), 2, bits_for(texts))
     shipped = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def select(batches):
