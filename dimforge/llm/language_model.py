@@ -18,7 +18,9 @@ states has a bound that does not depend on the size of the corpus.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -27,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.llm.compact import spread, squeeze
 from dimforge.llm.hash_filter import sections
 from dimforge.llm.scratch import stored
 from dimforge.llm.words import Words, slices, words_of
@@ -173,8 +176,14 @@ def log_probabilities(model: Automaton, stream: np.ndarray, starts: np.ndarray)
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def train(texts: DataFrame) -> Automaton:
-    """Learn the automaton from the ``text`` of all rows."""
+@lru_cache(maxsize=1)
+def _built(grams: bytes) -> Automaton:
+    """The automaton, built once by each Python worker: its tables are much larger than its n-grams."""
+    return build(*pickle.loads(grams))
+
+
+def count_grams(texts: DataFrame) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], int]:
+    """Arguments of :func:`build`, learnt from the ``text`` of all rows."""
 
     def send(batches):
         held, size = [], 0
@@ -214,15 +223,20 @@ def train(texts: DataFrame) -> Automaton:
         keys, counts = (np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, (np.uint64, np.int64)[k]) for k in (0, 1))
         order = np.argsort(keys, kind="stable")
         grams[length] = _totals(keys[order], counts[order])
-    return build(grams, int(grams[1][1].sum()))
+    return grams, int(grams[1][1].sum())
+
 
+def _by_frequency(times: np.ndarray) -> np.ndarray:
+    """Frequent words get small numbers, which compress well."""
+    return np.argsort(-times.astype(np.int64), kind="stable")
 
-def _encode_blocks(texts: DataFrame, model: Automaton) -> DataFrame:
+
+def _encode_blocks(texts: DataFrame, grams: tuple) -> DataFrame:
     """Blocks of texts: per token its place in the block's word list and what the automaton gives it."""
-    shipped = texts.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the least share
+    shipped = texts.sparkSession.sparkContext.broadcast(pickle.dumps(grams))  # its size is bounded by the least share
 
     def run(batches):
-        part_id, number = TaskContext.get().partitionId(), 0
+        part_id, number, model = TaskContext.get().partitionId(), 0, _built(shipped.value)
         held: list[tuple] = []
 
         def flush():
@@ -230,11 +244,14 @@ def _encode_blocks(texts: DataFrame, model: Automaton) -> DataFrame:
             n, hashes = np.concatenate(n), np.concatenate(hashes)
             known, code = np.unique(hashes, return_inverse=True)
             training = np.repeat(~np.concatenate(held_out), n)
+            times = np.bincount(code, minlength=len(known)).astype("<u4")
+            rank = np.empty(len(known), "<u4")
+            rank[_by_frequency(times)] = np.arange(len(known))
             rough = np.concatenate(spelled).astype("<f4").view("<u4") + np.uint32(0x400) & np.uint32(0xFFFFF800)  # twelve bits are enough
             row = {
                 "block": (part_id << 32) + number, "doc_id": sum((i.to_pylist() for i in ids), []), "held_out": np.concatenate(held_out).tolist(), "n": n.tolist(),
                 "word": known.view(np.int64), "trained": np.bincount(code[training], minlength=len(known)),
-                "code": code.astype("<i4").tobytes(), "spelled": rough.tobytes(),
+                "times": squeeze(times), "code": squeeze(rank[code]), "spelled": squeeze(rough),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -243,7 +260,7 @@ def _encode_blocks(texts: DataFrame, model: Automaton) -> DataFrame:
             for part in slices(batch):
                 words = words_of(part)
                 stream, starts = character_stream(words)
-                tokens = log_probabilities(shipped.value, stream, starts)
+                tokens = log_probabilities(model, stream, starts)
                 ends = words.first[1:] + np.arange(part.num_rows)
                 is_word = np.ones(len(tokens), bool)
                 is_word[ends] = False
@@ -258,8 +275,8 @@ def _encode_blocks(texts: DataFrame, model: Automaton) -> DataFrame:
             yield flush()
 
     longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
-    schema = pa.schema([("block", pa.int64()), ("doc_id", longs), ("held_out", pa.list_(pa.bool_())), ("n", ints), ("word", longs), ("trained", ints), ("code", pa.binary()), ("spelled", pa.binary())])
-    return texts.mapInArrow(run, "block long, doc_id array<long>, held_out array<boolean>, n array<int>, word array<long>, trained array<int>, code binary, spelled binary")
+    schema = pa.schema([("block", pa.int64()), ("doc_id", longs), ("held_out", pa.list_(pa.bool_())), ("n", ints), ("word", longs), ("trained", ints), ("times", pa.binary()), ("code", pa.binary()), ("spelled", pa.binary())])
+    return texts.mapInArrow(run, "block long, doc_id array<long>, held_out array<boolean>, n array<int>, word array<long>, trained array<int>, times binary, code binary, spelled binary")
 
 
 def _word_totals(blocks: DataFrame) -> DataFrame:
@@ -298,19 +315,18 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     probabilities.  Null and empty texts consist of their end.  Rows without an id count as held out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    model = train(texts.where("NOT held_out"))
-    blocks = stored(_encode_blocks(texts, model), "blocks")
+    blocks = stored(_encode_blocks(texts, count_grams(texts.where("NOT held_out"))), "blocks")
     totals = stored(_word_totals(blocks), "totals")
     kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        order = np.argsort(counts["section"].to_numpy())
-        count = np.concatenate([counts["total"][int(k)].values.to_numpy() for k in order])
         row = {name: block[name][0] for name in block.column_names}
         n = row["n"].values.to_numpy()
-        code = np.frombuffer(row["code"].as_buffer(), "<i4")
-        spelled = np.frombuffer(row["spelled"].as_buffer(), "<f4").astype(float)
+        times, code = spread(row["times"].as_py()), spread(row["code"].as_py())
+        spelled = spread(row["spelled"].as_py(), "<f4").astype(float)
         at = np.cumsum(n) - n
+        order = np.argsort(counts["section"].to_numpy())
+        count = np.concatenate([counts["total"][int(k)].values.to_numpy() for k in order])[_by_frequency(times)]
         base = np.log10((count + 0.5) / (tokens + 0.5 * (kinds + 1)))
         mixed = np.log10(_BY_COUNT * 10.0 ** base[code] + (1 - _BY_COUNT) * 10.0**spelled)
         return pa.table({
