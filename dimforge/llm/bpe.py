@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -31,7 +32,7 @@ from dimforge.llm.words import slices
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NEVER = 1 << 40
-_CACHED_CHUNKS = 1 << 19
+_CACHED_CHUNKS = 1 << 20
 _CACHED_PAIRS = 1 << 21
 _GATHER = 1 << 18
 
@@ -83,6 +84,7 @@ class BytePairEncoder:
             if len(entry) == 1 or i in self.parts:
                 self._automaton.add_word(entry.decode("latin-1"), i)
         self._automaton.make_automaton()
+        self._sizes = [len(e) for e in self.entries]
         self._shorter = [self._longest_proper_prefix(e) for e in self.entries]
         self._compatible: dict[tuple[int, int], bool] = {}
         self._chunks: dict[str, bytes] = {}
@@ -136,14 +138,16 @@ class BytePairEncoder:
         """Ids of one word of the text (or any byte string that merges may cross)."""
         n = len(word)
         longest = [-1] * n
+        sizes = self._sizes
         for end, token in self._automaton.iter(word.decode("latin-1")):
-            longest[end + 1 - len(self.entries[token])] = token  # later matches from one start are longer
+            longest[end + 1 - sizes[token]] = token  # later matches from one start are longer
         out: list[int] = []
         dead = bytearray(n + 1)  # positions from which no compatible covering goes on
         at, token = 0, longest[0] if n else -1
+        fits = self._compatible
         while at < n:
-            end = at + len(self.entries[token])
-            if not dead[end] and (not out or self.compatible(out[-1], token)):
+            end = at + sizes[token]
+            if not dead[end] and (not out or (known := fits.get((out[-1], token))) or (known is None and self.compatible(out[-1], token))):
                 out.append(token)
                 at = end
                 token = longest[at] if at < n else -1
@@ -152,7 +156,7 @@ class BytePairEncoder:
             else:
                 dead[at] = 1
                 token = out.pop()
-                at -= len(self.entries[token])
+                at -= sizes[token]
                 # The popped entry leads to a dead position, so the next pass takes a shorter one.
         return out
 
@@ -197,7 +201,7 @@ class BytePairEncoder:
                         known.clear()
                     known[word] = found
             ids += found
-        return np.array(ids, np.uint32).tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; strings of added tokens in it become those tokens."""
