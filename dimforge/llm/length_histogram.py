@@ -14,6 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from dimforge.llm.bpe import encoder
+from dimforge.llm.scratch import stored
 from dimforge.llm.words import slices
 
 _BLOCK = 1024
@@ -45,7 +46,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     No documents give no rows.  Lengths are summed first within blocks of neighbouring lengths
     and then over the blocks, so no task ever holds the whole histogram.
     """
-    counts = lengths.groupBy(F.col("n_tokens").alias("limit")).agg(F.count(F.lit(1)).alias("n_docs"))
+    counts = stored(lengths.groupBy(F.col("n_tokens").alias("limit")).agg(F.count(F.lit(1)).alias("n_docs")), "lengths")
     counts = counts.withColumns({"tokens": F.col("limit") * F.col("n_docs"), "block": F.floor(F.col("limit") / _BLOCK)})
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
     later = W.orderBy(F.desc("block")).rowsBetween(W.unboundedPreceding, -1)  # a row per 1024 lengths
