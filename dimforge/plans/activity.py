@@ -33,13 +33,13 @@ def month_days(month: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((nxt - first).days)]
 
 
-def _staged_activity(ws: Workspace, name: str, activity: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct (keys, active_date) rows, written once partitioned by date."""
+def _staged_activity(ws: Workspace, name: str, activity: DataFrame, keys: list[str], month: str) -> DataFrame:
+    """Distinct (keys, active_date) rows, written once per month partitioned by date."""
     table = f"{name}__activity"
-    if "staged" not in ws.done_steps(table):
+    if month not in ws.done_steps(table):
         distinct = activity.select(*keys, "active_date").distinct()
-        ws.overwrite(distinct, table, ["active_date"])
-        ws.mark_done(table, "staged")
+        ws.replace_partitions(distinct, table, ["active_date"])
+        ws.mark_done(table, month)
     schema = StructType([*[activity.schema[k] for k in keys], StructField("active_date", DateType())])
     return ws.read(table, schema)
 
@@ -52,8 +52,11 @@ def build_datelists(
     days: list[dt.date],
     list_col: str = "dates_active",
 ) -> DataFrame:
-    """Daily date-list snapshots for ``days``, one stored partition per day."""
-    staged = _staged_activity(ws, name, activity, keys)
+    """Daily date-list snapshots for ``days`` (of one month), one stored partition per day.
+
+    The first day goes on from the day before it if that is stored, so months follow one another.
+    """
+    staged = _staged_activity(ws, name, activity, keys, f"{days[0]:%Y-%m}")
     schema = StructType(
         [
             *[activity.schema[k] for k in keys],
@@ -62,14 +65,15 @@ def build_datelists(
         ]
     )
     empty = ws.spark.createDataFrame([], schema)
+    starts_anew = str(days[0] - dt.timedelta(days=1)) not in ws.partition_values(name, "snapshot_date")
 
     def step(day: dt.date) -> DataFrame:
-        prev = empty if day == days[0] else ws.read_partition(name, "snapshot_date", day - dt.timedelta(days=1), schema)
+        prev = empty if day == days[0] and starts_anew else ws.read_partition(name, "snapshot_date", day - dt.timedelta(days=1), schema)
         today = staged.where(F.col("active_date") == F.lit(day))
         return act.datelist_step(prev, today, keys, day, list_col)
 
     ws.run_steps(name, days, step, "snapshot_date")
-    return ws.read(name, schema)
+    return ws.read(name, schema).where(F.col("snapshot_date").between(days[0], days[-1]))
 
 
 def user_activity(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:

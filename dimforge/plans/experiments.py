@@ -141,13 +141,14 @@ def engagement_metrics(spark: SparkSession, root: str, month: dt.date = DEFAULT_
     until = F.least(F.date_add("d", 27), F.coalesce(F.date_sub("next_d", 1), F.lit(last)), F.lit(last))
     expanded = marked.select("user_id", "d", "first_d", F.explode(F.sequence(F.col("d"), until)).alias("date"))
     age = F.datediff("date", "d")
-    per_date = expanded.where(F.col("date") >= F.lit(first)).groupBy("date").agg(
+    week_before = first - dt.timedelta(days=6)  # the first days' seven-day windows reach into the month before
+    per_date = expanded.where(F.col("date") >= F.lit(week_before)).groupBy("date").agg(
         F.count_if(age == 0).alias("dau"),
         F.count_if((age == 0) & (F.col("d") == F.col("first_d"))).alias("new_dau"),
         F.count_if(age <= 6).alias("wau"),
         F.count(F.lit(1)).alias("mau_28d"),
     )
-    cal = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    cal = spark.range(1).select(F.explode(F.sequence(F.lit(week_before), F.lit(last))).alias("date"))
     full = cal.join(per_date, "date", "left").na.fill(0, ["dau", "new_dau", "wau", "mau_28d"])
     w7 = Window.orderBy("date").rowsBetween(-6, 0)
     active_days_7 = F.sum("dau").over(w7)
@@ -160,4 +161,4 @@ def engagement_metrics(spark: SparkSession, root: str, month: dt.date = DEFAULT_
         F.when(F.col("wau") > 0, F.col("dau") / F.col("wau")).alias("weekly_stickiness"),
         F.when(F.col("mau_28d") > 0, F.col("dau") / F.col("mau_28d")).alias("monthly_stickiness"),
         F.when(F.col("wau") > 0, active_days_7 / F.col("wau")).alias("avg_i7"),
-    )
+    ).where(F.col("date") >= F.lit(first))

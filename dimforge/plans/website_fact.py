@@ -185,7 +185,7 @@ def mart_rollup_dominance(spark: SparkSession, root: str) -> DataFrame:
 def daily_hits(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
     """Readable hits per calendar day of ``month``, 0 for days without rows."""
     first, nxt = month_bounds(month)
-    per_day = month_hits(spark, root, []).groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("hits"))
+    per_day = month_hits(spark, root, [], month).groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("hits"))
     cal = calendar(spark, first, nxt - dt.timedelta(days=1))
     return cal.join(per_day, "date", "left").select("date", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"))
 

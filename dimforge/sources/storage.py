@@ -35,14 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-_SESSION_RUNS: dict[str, str] = {}
-
-
-def _session_run_id(spark: SparkSession) -> str:
-    app = spark.sparkContext.applicationId
-    if app not in _SESSION_RUNS:
-        _SESSION_RUNS[app] = f"{app}-{uuid.uuid4().hex[:8]}"
-    return _SESSION_RUNS[app]
+def input_state(spark: SparkSession, inputs: str) -> str:
+    """A short text that changes when a Parquet file under ``inputs`` is added, removed or rewritten."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(inputs)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))  # contents are not read
+    )
+    row = files.agg(F.count("h"), F.bit_xor("h")).first()
+    return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
 
 
 class Workspace:
@@ -53,18 +56,17 @@ class Workspace:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, family: str, inputs: str, fresh: bool = False) -> "Workspace":
+    def for_inputs(cls, spark: SparkSession, family: str, inputs: str, follows: bool = False) -> "Workspace":
         """Workspace of ``family`` over the input folder ``inputs``.
 
-        Jobs of one session share a workspace per input folder, so a job that
-        needs another's table (a bitmap needs the date lists) reads it instead
-        of rebuilding it.  ``fresh`` gives a new, empty workspace.
+        Its path depends on the family and the input files alone.  A job that needs another's table
+        (a bitmap needs the date lists) reads it instead of rebuilding it, a job stopped midway goes
+        on in a new process, and changed input starts a new workspace.  With ``follows``, the workspace
+        stays the same while files are added: streams keep track of the files that they have read.
         """
         key = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]
-        run = _session_run_id(spark)
-        if fresh:
-            run = f"{run}-{uuid.uuid4().hex[:8]}"
-        return cls(spark, f"{checkpoint_root(spark)}/dimforge/{run}/{family}-{key}")
+        state = "stream" if follows else input_state(spark, inputs)
+        return cls(spark, f"{checkpoint_root(spark)}/dimforge/{family}-{key}/{state}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
