@@ -76,13 +76,18 @@ def fit(labelled: DataFrame, per_language: int = 1000, centroids: int = 4, margi
     sample = _smallest(rows.withColumn("key", F.xxhash64("text")), per_language).toPandas().sort_values(["lang", "text"])
     if sample.empty:
         return LanguageModel(np.ones(_DIMENSIONS, np.float32), np.zeros((_DIMENSIONS, 0), np.float32), [], np.zeros(0))
-    counts = np.concatenate([gram_counts(*text_buffer(pa.array([t]))) for t in sample["text"]])
-    seen = np.array([(counts[(sample["lang"] == lang).to_numpy()] > 0).mean(0) for lang in sample["lang"].unique()]).mean(0)
+    vectors = np.empty((len(sample), _DIMENSIONS), np.float32)  # the only large array; all steps work in place
+    for k, text in enumerate(sample["text"]):
+        vectors[k] = gram_counts(*text_buffer(pa.array([text])))[0]
+    groups = {lang: np.flatnonzero(sample["lang"] == lang) for lang in sample["lang"].unique()}
+    seen = np.mean([np.count_nonzero(vectors[rows[0] : rows[-1] + 1], axis=0) / len(rows) for rows in groups.values()], axis=0)
     weights = np.log((1 + 1e-3) / (seen + 1e-3)).astype(np.float32) + np.float32(0.05)
-    vectors = _unit(counts * weights)
+    vectors *= weights
+    for row in vectors:
+        row /= max(np.sqrt(row @ row), 1e-12)
     found, languages, lowest = [], [], []
-    for lang in sample["lang"].unique():
-        own = vectors[(sample["lang"] == lang).to_numpy()]
+    for lang, rows in groups.items():
+        own = vectors[rows[0] : rows[-1] + 1]  # the sample is sorted by language
         centres = _cluster(own, centroids)
         nearest = own @ centres.T
         for c in range(len(centres)):
