@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from dimforge.sources.storage import checkpoint_root
 
+_LINKS_PER_TASK = 500_000
+_LEAST_TASKS = 16
+
 
 def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of ``links``.
@@ -36,7 +39,9 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         above = above.union(loops).distinct()
         lowest = above.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "hub")
         below = above.join(lowest, F.col("a") == F.col("hub")).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
-        below.select("l.a", "l.b").distinct().write.parquet(f"{folder}/{step}")
+        # Few links need few files; the number of tasks follows the number of links.
+        tasks = max(_LEAST_TASKS, before[0] // _LINKS_PER_TASK)
+        below.select("l.a", "l.b").distinct().coalesce(tasks).write.parquet(f"{folder}/{step}")
         current = spark.read.schema(ordered.schema).parquet(f"{folder}/{step}")
         after = mark(current)
         if after == before:
