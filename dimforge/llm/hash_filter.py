@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.llm.compact import spread, squeeze
+from dimforge.llm.scratch import stored
 
 BITS = 26
 _COUNTED_BITS = 32
 _FLUSH = 1 << 22
+_FETCHES = 8
 
 
 def sections(spark) -> int:
@@ -75,7 +77,8 @@ def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.nd
     counted = rows.mapInArrow(send, "section int, data binary").groupBy("section").applyInArrow(count, "section int, bits binary")
     bitmap = np.zeros(1 << (bits - 3), np.uint8)
     width = len(bitmap) >> parts
-    for row in counted.toLocalIterator():  # together as large as the bitmap
+    # The rows are together as large as the bitmap.  Stored first, they arrive in a few jobs, not one for each partition.
+    for row in stored(counted, "bitmap").coalesce(_FETCHES).toLocalIterator():
         bitmap[row["section"] * width : (row["section"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
     return bitmap
 
