@@ -72,19 +72,20 @@ def min_consecutive_gap(df: DataFrame, keys: list[str], ts: str, bucket_seconds:
     bucket come from a window over that bucket only, and gaps across buckets
     from each bucket's first and last time.  No task ever sorts a whole key,
     and the result is exact.  Keys with a single distinct time get no row.
+    ``event_count`` counts all rows of the key that have a time, repeats included.
     """
     us = micros_since_epoch(ts)
-    times = df.select(*keys, us.alias("_us")).where(F.col("_us").isNotNull()).distinct()
+    times = df.select(*keys, us.alias("_us")).where(F.col("_us").isNotNull()).groupBy(*keys, "_us").agg(F.count(F.lit(1)).alias("_n"))
     times = times.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
     w_in = Window.partitionBy(*keys, "_b").orderBy("_us")
     inner = times.withColumn("_gap", F.col("_us") - F.lag("_us").over(w_in))
     buckets = inner.groupBy(*keys, "_b").agg(
-        F.min("_gap").alias("_inner"), F.min("_us").alias("_lo"), F.max("_us").alias("_hi")
+        F.min("_gap").alias("_inner"), F.min("_us").alias("_lo"), F.max("_us").alias("_hi"), F.sum("_n").alias("_n")
     )
     w_across = Window.partitionBy(*keys).orderBy("_b")
     across = buckets.withColumn("_edge", F.col("_lo") - F.lag("_hi").over(w_across))
     return (
         across.groupBy(*keys)
-        .agg(F.least(F.min("_inner"), F.min("_edge")).alias("min_gap_us"))
+        .agg(F.least(F.min("_inner"), F.min("_edge")).alias("min_gap_us"), F.sum("_n").alias("event_count"))
         .where(F.col("min_gap_us").isNotNull())
     )

@@ -65,7 +65,7 @@ def build_datelists(
         ]
     )
     empty = ws.spark.createDataFrame([], schema)
-    starts_anew = str(days[0] - dt.timedelta(days=1)) not in ws.partition_values(name, "snapshot_date")
+    starts_anew = str(days[0] - dt.timedelta(days=1)) not in ws.done_steps(name)
 
     def step(day: dt.date) -> DataFrame:
         prev = empty if day == days[0] and starts_anew else ws.read_partition(name, "snapshot_date", day - dt.timedelta(days=1), schema)
@@ -104,6 +104,7 @@ def user_datelist_step(spark: SparkSession, root: str, day: dt.date = dt.date(20
     today = activity.where(F.col("active_date") == F.lit(day))
     out = act.datelist_step(prev, today, ["user_id"], day)
     ws.replace_partitions(out, "user_datelists", ["snapshot_date"])
+    ws.mark_done("user_datelists", str(day))
     return ws.read_partition("user_datelists", "snapshot_date", day, schema)
 
 

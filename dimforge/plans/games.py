@@ -56,15 +56,16 @@ def game_details_fact_load(spark: SparkSession, root: str) -> DataFrame:
     it covers (dynamic partition overwrite).
     """
     ws = workspace(spark, root)
-    staged = ws.stage(build_fact(spark, root), "fct_game_details")
-    check = quality.unique_key(staged, ["dim_game_id", "dim_team_id", "dim_player_id"]).first()
-    if not check["passed"]:
-        raise ValueError(f"fact key is not unique: {check['failed_rows']} rows share a key")
-    # Range-cluster on (date, game) so each task writes few date folders (few, larger files)
-    # while a busy date is still split across tasks.
-    laid = clustered(staged, ["dim_game_date"], ["dim_game_date", "dim_game_id"])
-    ws.replace_partitions(laid, "fct_game_details", ["dim_game_date"])
-    return ws.read("fct_game_details", staged.schema)
+    fact = build_fact(spark, root)
+    with ws.staged(fact, "fct_game_details") as staged:
+        check = quality.unique_key(staged, ["dim_game_id", "dim_team_id", "dim_player_id"]).first()
+        if not check["passed"]:
+            raise ValueError(f"fact key is not unique: {check['failed_rows']} rows share a key")
+        # Range-cluster on (date, game) so each task writes few date folders (few, larger files)
+        # while a busy date is still split across tasks.
+        laid = clustered(staged, ["dim_game_date"], ["dim_game_date", "dim_game_id"])
+        ws.replace_partitions(laid, "fct_game_details", ["dim_game_date"])
+    return ws.read("fct_game_details", fact.schema)
 
 
 def player_not_with_team_rate(spark: SparkSession, root: str) -> DataFrame:

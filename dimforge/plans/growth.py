@@ -58,8 +58,8 @@ def growth_accounting_step(spark: SparkSession, root: str, day: dt.date = dt.dat
     prev = stored_timeline(spark, root, month).where(F.col("date") == F.lit(day - dt.timedelta(days=1)))
     today = active_days(spark, root, month).where(F.col("active_date") == F.lit(day))
     out = gr.growth_step(prev, today, "user_id", day)
-    staged = ws.stage(out, f"user_growth-{day}")
-    ws.replace_partitions(staged, "user_growth", ["date"])
+    with ws.staged(out, f"user_growth-{day}") as staged:
+        ws.replace_partitions(staged, "user_growth", ["date"])
     return ws.read_partition("user_growth", "date", day, schema)
 
 

@@ -85,8 +85,8 @@ def player_snapshot_step(spark: SparkSession, root: str, season: int | None = No
     schema = snapshot_schema(spark, root)
     prev = stored_snapshots(spark, root).where(F.col("current_season") == F.lit(season - 1))
     out = _step(prev, rows.where(F.col("season") == F.lit(season)), season)
-    staged = ws.stage(out, f"player_step-{season}")
-    ws.replace_partitions(staged, "player_snapshots", ["current_season"])
+    with ws.staged(out, f"player_step-{season}") as staged:
+        ws.replace_partitions(staged, "player_snapshots", ["current_season"])
     return ws.read_partition("player_snapshots", "current_season", season, schema)
 
 
@@ -174,8 +174,8 @@ def player_scd_step(spark: SparkSession, root: str, season: int | None = None) -
     )
     cur = snaps.where(F.col("current_season") == F.lit(season))
     out = scd.scd2_step(prev, cur, KEY, TRACKED, season, "start_season", "end_season", "current_season")
-    staged = ws.stage(out, f"player_scd-{season}")
-    ws.replace_partitions(staged, "player_scd", ["current_season"])
+    with ws.staged(out, f"player_scd-{season}") as staged:
+        ws.replace_partitions(staged, "player_scd", ["current_season"])
     return ws.read_partition("player_scd", "current_season", season, schema)
 
 

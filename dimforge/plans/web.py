@@ -33,10 +33,11 @@ def referrer_channels(spark: SparkSession, root: str) -> DataFrame:
 def traffic_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Hits and share of all hits per referrer channel.
 
-    Grouping by referrer first keeps the channel rules off the per-row path;
-    the total is a window over the handful of channel rows.
+    Each task sends one row per channel, whatever the number of referrers; the
+    total is a window over the handful of channel rows.
     """
-    per_channel = referrer_channels(spark, root).groupBy("channel").agg(F.sum("hits").cast("bigint").alias("hits"))
+    channels = read_table(spark, root, "web_events", ["referrer"]).select(referrer_channel("referrer").alias("channel"))
+    per_channel = channels.groupBy("channel").agg(F.count(F.lit(1)).alias("hits"))
     total = F.sum("hits").over(Window.partitionBy(F.lit(1)))
     return per_channel.select("channel", "hits", (F.col("hits") / total).alias("share"))
 
@@ -105,11 +106,9 @@ def web_traffic_cube(spark: SparkSession, root: str) -> DataFrame:
 def bot_gap_flags(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH, max_gap_ms: int = 500) -> DataFrame:
     """User-days whose consecutive distinct hit times come less than ``max_gap_ms`` apart."""
     ev = logged_in_month_hits(spark, root, ["user_id"], month)
-    counts = ev.groupBy("user_id", "event_date").agg(F.count(F.lit(1)).alias("event_count"))
     gaps = web.min_consecutive_gap(ev, ["user_id", "event_date"], "event_ts")
-    j = gaps.join(counts, ["user_id", "event_date"])
     min_ms = F.floor(F.col("min_gap_us") / 1000).cast("bigint")
-    return j.select("user_id", "event_date", "event_count", min_ms.alias("min_gap_ms"), (min_ms < max_gap_ms).alias("is_bot"))
+    return gaps.select("user_id", "event_date", "event_count", min_ms.alias("min_gap_ms"), (min_ms < max_gap_ms).alias("is_bot"))
 
 
 def host_daily_visitors_approx(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH, lg_k: int = 14) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -123,20 +125,25 @@ class Workspace:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise ``df`` under a new staging name and read it back.
+    @contextmanager
+    def staged(self, df: DataFrame, name: str) -> Iterator[DataFrame]:
+        """A stored copy of ``df`` that lasts as long as the ``with`` block.
 
         Used before replacing a partition that ``df`` itself reads from, and to
-        cut lineage between steps.
+        evaluate a batch once that is used several times.
         """
-        target = self.path(f"_staging/{name}-{uuid.uuid4().hex[:10]}")
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        target = self.path(f"_staging/{name}-{uuid.uuid4().hex}")
+        df.write.parquet(target)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(target)
+        finally:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     # -- progress markers ------------------------------------------------------
     def mark_done(self, name: str, step: str) -> None:
         """Record that ``step`` of table ``name`` completed (idempotent)."""
-        marker = self.spark.createDataFrame([(step,)], "step string")
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(step).alias("step"))
         self.replace_partitions(marker.withColumn("done", F.col("step")), f"{name}__progress", ["done"])
 
     def done_steps(self, name: str) -> list[str]:
@@ -146,17 +153,18 @@ class Workspace:
     def run_steps(self, name: str, steps: list, build, partition_col: str) -> None:
         """Run ``build(step)`` for each step in order, storing each as a partition.
 
-        Each step writes exactly one partition, and a partition appears on
-        storage only when its write commits, so the partitions present are the
-        steps done.  Steps present are skipped up to the first missing one;
-        from there every step is recomputed, because each step reads the
-        partition of the one before.  A stopped job therefore resumes where it
+        Each step writes exactly one partition and is marked as done after its
+        write has committed, so a partition written in part never counts.
+        Steps done are skipped up to the first missing one; from there every
+        step is recomputed, because each step reads the partition of the one
+        before.  A stopped job therefore resumes where it
         stopped, and a finished job is not recomputed.
         """
-        done = set(self.partition_values(name, partition_col))
+        done = set(self.done_steps(name))
         first_missing = next((i for i, s in enumerate(steps) if str(s) not in done), len(steps))
         for s in steps[first_missing:]:
             self.write_partition(build(s), name, partition_col, s)
+            self.mark_done(name, str(s))
 
     def write_partition(self, df: DataFrame, name: str, column: str, value) -> None:
         """Replace partition ``column=value`` of table ``name`` with ``df`` (which holds only that value).

@@ -63,10 +63,15 @@ def dedup_stream(source: DataFrame, keys: list[str], out_path: str, checkpoint:
     )
 
 
-def game_details_stream_dedup(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
-    """Box scores read as a stream, each (game, team, player) key written once."""
+def game_details_stream_dedup(
+    spark: SparkSession, root: str, source: DataFrame | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Box scores read as a stream, each (game, team, player) key written once.
+
+    ``files_per_trigger`` bounds a batch, here and in the other streams; by default one batch takes all new files.
+    """
     ws = workspace(spark, root)
-    src = source if source is not None else stream_table(spark, root, "game_details", files_per_trigger=1)
+    src = source if source is not None else stream_table(spark, root, "game_details", files_per_trigger)
     _run(dedup_stream(src, DEDUP_KEY, ws.path("game_details_dedup"), ws.path("_checkpoints/game_details_dedup")))
     return spark.read.schema(src.schema).parquet(ws.path("game_details_dedup"))
 
@@ -74,7 +79,9 @@ def game_details_stream_dedup(spark: SparkSession, root: str, source: DataFrame
 # -- host hit counts ------------------------------------------------------------------------
 
 
-def host_hits_stream(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+def host_hits_stream(
+    spark: SparkSession, root: str, source: DataFrame | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
     """Hits per (host, day) kept current as rows arrive, late rows included.
 
     A streaming aggregation without a watermark keeps every (host, day) count
@@ -84,7 +91,7 @@ def host_hits_stream(spark: SparkSession, root: str, source: DataFrame | None =
     writes the same counts again, so the table is exact after a restart.
     """
     ws = workspace(spark, root)
-    src = source if source is not None else stream_table(spark, root, "web_events", files_per_trigger=1)
+    src = source if source is not None else stream_table(spark, root, "web_events", files_per_trigger)
     ts = parse_event_time("event_time")
     rows = src.where(F.col("host").isNotNull()).withColumn("event_date", F.to_date(ts)).where(F.col("event_date").isNotNull())
     counts = rows.groupBy("host", "event_date").agg(F.count(F.lit(1)).alias("hits"))
@@ -92,7 +99,10 @@ def host_hits_stream(spark: SparkSession, root: str, source: DataFrame | None =
     schema = "host string, hits bigint, event_date date"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("host", "hits", "event_date")
+        with ws.staged(batch.select("host", "hits", "event_date"), f"{table}-batch-{batch_id}") as updated:
+            merge(updated, batch_id)
+
+    def merge(updated: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in updated.select("event_date").distinct().collect()]
         if not dates:
             return
@@ -102,7 +112,8 @@ def host_hits_stream(spark: SparkSession, root: str, source: DataFrame | None =
             merged = kept.unionByName(updated)
         else:
             merged = updated
-        ws.replace_partitions(ws.stage(merged, f"{table}-{batch_id}"), table, ["event_date"])
+        with ws.staged(merged, f"{table}-{batch_id}") as rows:
+            ws.replace_partitions(rows, table, ["event_date"])
 
     q = (
         counts.writeStream.outputMode("update")
@@ -119,7 +130,11 @@ def host_hits_stream(spark: SparkSession, root: str, source: DataFrame | None =
 
 
 def growth_accounting_stream(
-    spark: SparkSession, root: str, source: DataFrame | None = None, month: dt.date = DEFAULT_MONTH
+    spark: SparkSession,
+    root: str,
+    source: DataFrame | None = None,
+    month: dt.date = DEFAULT_MONTH,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Growth accounting kept current from a stream of hits, late rows included.
 
@@ -134,7 +149,7 @@ def growth_accounting_stream(
     ws = workspace(spark, root)
     first, nxt = month_bounds(month)
     end = nxt - dt.timedelta(days=1)
-    src = source if source is not None else stream_table(spark, root, "web_events", files_per_trigger=1)
+    src = source if source is not None else stream_table(spark, root, "web_events", files_per_trigger)
     ts = parse_event_time("event_time")
     active = (
         src.where(F.col("user_id").isNotNull())
@@ -149,7 +164,10 @@ def growth_accounting_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = batch.distinct()
         seen = ws.read(act_table, act_schema) if ws.exists(act_table) else spark.createDataFrame([], act_schema)
-        fresh = ws.stage(days.join(seen, ["user_id", "active_date"], "left_anti"), f"fresh-{batch_id}")
+        with ws.staged(days.join(seen, ["user_id", "active_date"], "left_anti"), f"fresh-{batch_id}") as fresh:
+            extend(seen, fresh, batch_id)
+
+    def extend(seen: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         earliest = fresh.agg(F.min("active_date")).first()[0]
         if earliest is None:
             return
@@ -161,7 +179,8 @@ def growth_accounting_stream(
             merged = old.join(users, "user_id", "left_anti").unionByName(redone)
         else:
             merged = redone
-        ws.replace_partitions(ws.stage(merged, f"timeline-{batch_id}"), timeline, ["date"])
+        with ws.staged(merged, f"timeline-{batch_id}") as rows:
+            ws.replace_partitions(rows, timeline, ["date"])
         ws.append(fresh, act_table)
 
     q = (
