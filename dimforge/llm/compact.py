@@ -1,4 +1,4 @@
-"""Compressed arrays of 32-bit values, for rows that are written or shuffled."""
+"""Compressed arrays of 32-bit values and of bytes, for rows that are written or shuffled."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def spread(data: bytes, kind: str = "<u4") -> np.ndarray:
     n = int.from_bytes(data[:8], "little")
     planes = np.frombuffer(_CODEC.decompress(data[8:], 4 * n), np.uint8).reshape(4, n)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def squeeze_bytes(values: np.ndarray) -> bytes:
+    return len(values).to_bytes(8, "little") + _CODEC.compress(values.tobytes(), asbytes=True)
+
+
+def spread_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(_CODEC.decompress(data[8:], int.from_bytes(data[:8], "little")), np.uint8)

@@ -1,35 +1,27 @@
-"""Language model scores from a weighted backoff automaton.
+"""Language model scores from smoothed character n-grams.
 
 The model predicts the next character (byte) of a text from those before it.  Its n-grams are
 smoothed by absolute discounting: an n-gram keeps its count less a discount, and what is taken
-off goes to the next shorter context.  Every context is a state of an automaton with an arc per
-known next character; any other character follows the failure arc to the shorter context, which
-costs that context's backoff weight.  A text is scored in one pass from left to right that carries
-the state along and adds up log probabilities, word by word.
+off goes to the next shorter context.  Every n-gram of the training texts counts, however rare.
 
 Spelling alone knows too little about frequent words, so a word's probability is a fixed mixture of
-what the automaton gives and of its smoothed share of all words (unknown words share one entry).  The counts of all words of a large corpus fit
-in no task.  Texts are therefore read in blocks; each block asks for the counts of its own words and
-gets them back.
+what its characters give and of its smoothed share of all words (unknown words share one entry).
 
-N-grams of characters rarer than a fixed share of the corpus are left to the shorter contexts, so the number of
-states has a bound that does not depend on the size of the corpus.
+The n-grams and words of a large corpus fit in no task.  Texts are therefore read in blocks; each
+block sends the counts of its own n-grams and words to where they are added up, and gets back
+what it needs to score its texts.  N-grams are dealt by the two characters before the predicted one, so
+an n-gram meets all its longer and shorter contexts; still shorter ones are few and go everywhere.
 """
 
 from __future__ import annotations
 
-import pickle
-from dataclasses import dataclass
-from functools import lru_cache
-
 import numpy as np
-
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.compact import spread, squeeze
+from dimforge.llm.compact import spread, spread_bytes, squeeze, squeeze_bytes
 from dimforge.llm.hash_filter import sections
 from dimforge.llm.scratch import stored
 from dimforge.llm.words import Words, slices, words_of
@@ -37,12 +29,11 @@ from dimforge.llm.words import Words, slices, words_of
 ORDER = 6
 END = 10
 _DISCOUNT = 0.6
-_LANES = 4096
-_LEAST_SHARE = 5e-7
 _BY_COUNT = 0.6
-_COUNT_CHARACTERS = 1 << 23
+_STEP = 1 << 20
 _BLOCK_WORDS = 1 << 21
 _END_HASH = np.uint64(0)
+_LAST = np.uint64(255)
 
 
 def character_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,31 +56,20 @@ def character_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-@dataclass(frozen=True)
-class Automaton:
-    """``score[state, symbol]`` is a log10 probability and ``follow[state, symbol]`` the next state.
-
-    The arcs hold for every symbol: failure arcs are followed, and their weights added, when the
-    automaton is built.  ``symbol`` maps bytes to columns; bytes never seen share one.
-    """
-
-    symbol: np.ndarray
-    score: np.ndarray
-    follow: np.ndarray
-    start: int
-
+def grams_of(stream: np.ndarray) -> np.ndarray:
+    """Every character with the ``ORDER`` - 1 before it, packed into an integer.
 
-def gram_counts(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``ORDER``-grams of a stream, packed into integers, and their counts.
-
-    The stream is continued by ``END``, so that every character starts one.
+    The character itself is the lowest byte, and the one right before it the highest.  Before the
+    first character of a text stands ``END``, as often as needed.
     """
-    padded = np.concatenate([stream, np.full(ORDER - 1, END, np.uint8)])
-    packed = np.zeros(len(stream), np.uint64)
-    for k in range(ORDER):
-        packed = (packed << np.uint64(8)) | padded[k : k + len(stream)]
-    packed.sort()
-    return _totals(packed, np.ones(len(packed), np.int64))
+    padded = np.concatenate([np.full(ORDER - 1, END, np.uint8), stream])
+    grams = stream.astype(np.uint64)
+    ended = np.zeros(len(stream), bool)
+    for k in range(1, ORDER):
+        before = padded[ORDER - 1 - k : len(padded) - k]
+        ended |= before == END
+        grams |= np.where(ended, np.uint8(END), before).astype(np.uint64) << np.uint64(8 * (ORDER - k))
+    return grams
 
 
 def _totals(sorted_keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,131 +79,39 @@ def _totals(sorted_keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return sorted_keys[at], np.add.reduceat(counts, at) if len(at) else counts
 
 
-def shorter_grams(keys: np.ndarray, counts: np.ndarray, least: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """``(length, grams, counts)`` of all lengths from sorted full-length ones, without those below ``least``.
+def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys`` in order, and the sum of the ``counts`` of each."""
+    order = np.argsort(keys, kind="stable")
+    return _totals(keys[order], counts[order])
 
-    A text never continues after ``END``, so grams with it anywhere but first or last are left out.
-    """
-    out = []
-    for length in range(1, ORDER + 1):
-        grams, total = _totals(keys >> np.uint64(8 * (ORDER - length)), counts)
-        inner = np.zeros(len(grams), bool)
-        for k in range(1, length - 1):
-            inner |= (grams >> np.uint64(8 * k)) & np.uint64(255) == END
-        keep = ~inner & (total >= least)
-        out.append((length, grams[keep], total[keep]))
-    return out
-
-
-def build(grams: dict[int, tuple[np.ndarray, np.ndarray]], total: int) -> Automaton:
-    """The automaton of n-grams given by length as sorted keys and counts, of a corpus of ``total`` characters."""
-    letters = grams[1][0].astype(np.int64)
-    symbol = np.full(256, len(letters), np.int64)
-    symbol[letters] = np.arange(len(letters))
-    contexts = [np.zeros(1, np.uint64)]
-    for length in range(2, ORDER + 1):
-        found = np.unique(grams[length][0] >> np.uint64(8))
-        contexts.append(found[(found & np.uint64(255) != END) | (length == 2)])
-    first = np.concatenate([[0], np.cumsum([len(c) for c in contexts])])
-    score = np.full((first[-1], len(letters) + 1), -np.log10(256.0), np.float32)
-    follow = np.zeros((first[-1], len(letters) + 1), np.int32)
-    for length, own in enumerate(contexts):
-        ids = first[length] + np.arange(len(own))
-        keys, counts = grams[length + 1]
-        of = np.searchsorted(own, keys >> np.uint64(8)) if length else np.zeros(len(keys), np.int64)
-        real = (of < len(own)) & (own[np.minimum(of, len(own) - 1)] == keys >> np.uint64(8)) if length and len(own) else np.full(len(keys), bool(len(own)))
-        keys, counts, of = keys[real], counts[real], of[real]
-        to = symbol[(keys & np.uint64(255)).astype(np.int64)]
-        seen = grams[length][1][np.searchsorted(grams[length][0], own)] if length else np.array([max(total, 1)])
-        share = (counts - _DISCOUNT) / seen[of]
-        left = np.maximum(1 - np.bincount(of, weights=share, minlength=len(own)), 1e-9)
-        if length:
-            shorter = own & np.uint64((1 << 8 * (length - 1)) - 1)
-            back = first[length - 1] + (np.searchsorted(contexts[length - 1], shorter) if length > 1 else np.zeros(len(own), np.int64))
-            score[ids], follow[ids] = score[back], follow[back]
-        lower = 10.0 ** score[ids[of], to].astype(float)
-        score[ids] += np.log10(left)[:, None].astype(np.float32)
-        score[ids[of], to] = np.log10(share + left[of] * lower)
-        if length + 1 < len(contexts):
-            at = np.searchsorted(contexts[length + 1], keys)
-            longer = (at < len(contexts[length + 1])) & (contexts[length + 1][np.minimum(at, len(contexts[length + 1]) - 1)] == keys) if len(contexts[length + 1]) else np.zeros(len(keys), bool)
-            follow[ids[of[longer]], to[longer]] = first[length + 1] + at[longer]
-    return Automaton(symbol, score, follow, int(follow[0, symbol[END]]))
-
-
-def log_probabilities(model: Automaton, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """log10 probability of each token of a stream.
-
-    The stream is cut into lanes that are read side by side.  A lane first reads the characters
-    before it, as many as a context holds, and is then in the state that one reading would be in.
-    """
-    if not len(stream):
-        return np.zeros(len(starts) - 1)
-    lanes = max(1, min(_LANES, len(stream) // 64))
-    steps, warm = -(-len(stream) // lanes), ORDER - 1
-    padded = np.full(warm + steps * lanes, model.symbol[END], np.int64)
-    padded[warm : warm + len(stream)] = model.symbol[stream]
-    windows = np.lib.stride_tricks.as_strided(padded, (steps + warm, lanes), (padded.itemsize, padded.itemsize * steps))
-    score, follow, width = model.score.ravel(), model.follow.ravel(), model.score.shape[1]
-    state = np.full(lanes, model.start, np.int64)
-    out = np.empty((steps, lanes), np.float32)
-    for step in range(steps + warm):
-        arc = state * width + windows[step]
-        if step >= warm:
-            out[step - warm] = score[arc]
-        state = follow[arc]
-    total = np.concatenate([[0], np.cumsum(out.T.ravel()[: len(stream)], dtype=float)])
-    return total[starts[1:]] - total[starts[:-1]]
-
-
-@lru_cache(maxsize=1)
-def _built(grams: bytes) -> Automaton:
-    """The automaton, built once by each Python worker: its tables are much larger than its n-grams."""
-    return build(*pickle.loads(grams))
-
-
-def count_grams(texts: DataFrame) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], int]:
-    """Arguments of :func:`build`, learnt from the ``text`` of all rows."""
-
-    def send(batches):
-        held, size = [], 0
 
-        def flush():
-            keys, counts = gram_counts(np.concatenate(held))
-            edges = np.flatnonzero(np.diff(keys >> np.uint64(8 * (ORDER - 2)), prepend=np.uint64(1 << 63)))
-            offsets = pa.array(np.append(edges, len(keys)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (keys.view(np.int64), counts)]
-            return pa.record_batch([pa.array((keys[edges] >> np.uint64(8 * (ORDER - 2))).astype(np.int32)), *lists], names=["head", "gram", "n"])
+def _shortened(grams: np.ndarray, length: int) -> np.ndarray:
+    """N-grams with only the ``length`` nearest characters of their context."""
+    return grams & ~np.uint64((1 << 8 * (ORDER - length)) - 1) | grams & _LAST
 
-        for batch in batches:
-            for part in slices(batch):
-                held.append(character_stream(words_of(part))[0])
-                size += len(held[-1])
-                if size >= _COUNT_CHARACTERS:
-                    yield flush()
-                    held, size = [], 0
-        if size:
-            yield flush()
 
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    least = max(2.0, _LEAST_SHARE * total)
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
-    def add(table: pa.Table) -> pa.Table:
-        keys, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("gram", "n"))
-        order = np.argsort(keys, kind="stable")
-        kept = shorter_grams(*_totals(keys[order].view(np.uint64), counts[order]), least)
-        return pa.table([pa.array([x[0] for x in kept], pa.int32()), *[pa.array([x[k].astype(np.int64) for x in kept], pa.list_(pa.int64())) for k in (1, 2)]], names=["length", "gram", "n"])
 
-    counted = texts.select("text").mapInArrow(send, "head int, gram array<long>, n array<long>").groupBy("head").applyInArrow(add, "length int, gram array<long>, n array<long>")
-    found: dict[int, list] = {k: [] for k in range(1, ORDER + 1)}
-    for row in counted.toLocalIterator():  # at most ORDER / _LEAST_SHARE n-grams
-        found[row["length"]].append((np.array(row["gram"], np.uint64), np.array(row["n"], np.int64)))
-    grams = {}
-    for length, parts in found.items():
-        keys, counts = (np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, (np.uint64, np.int64)[k]) for k in (0, 1))
-        order = np.argsort(keys, kind="stable")
-        grams[length] = _totals(keys[order], counts[order])
-    return grams, int(grams[1][1].sum())
+def probabilities(asked: np.ndarray, grams: np.ndarray, counts: np.ndarray, lengths: range, shorter: np.ndarray | float = 1 / 256) -> np.ndarray:
+    """Probability of the last character of each n-gram ``asked`` for, after its context.
+
+    ``grams`` and ``counts`` are what was seen in training, ``lengths`` the context lengths to use, from
+    short to long, and ``shorter`` the probabilities that still shorter contexts give.
+    """
+    share = np.broadcast_to(shorter, len(asked))
+    for length in lengths:
+        known, times = added_up(_shortened(grams, length), counts)
+        contexts, seen = _totals(known & ~_LAST, times)
+        _, kinds = _totals(known & ~_LAST, np.ones(len(known), np.int64))
+        wanted = _shortened(asked, length)
+        n, total, followers = _look_up(known, times, wanted), _look_up(contexts, seen, wanted & ~_LAST), _look_up(contexts, kinds, wanted & ~_LAST)
+        share = np.where(total > 0, (np.maximum(n - _DISCOUNT, 0) + _DISCOUNT * followers * share) / np.maximum(total, 1), share)
+    return share
 
 
 def _by_frequency(times: np.ndarray) -> np.ndarray:
@@ -231,27 +119,28 @@ def _by_frequency(times: np.ndarray) -> np.ndarray:
     return np.argsort(-times.astype(np.int64), kind="stable")
 
 
-def _encode_blocks(texts: DataFrame, grams: tuple) -> DataFrame:
-    """Blocks of texts: per token its place in the block's word list and what the automaton gives it."""
-    shipped = texts.sparkSession.sparkContext.broadcast(pickle.dumps(grams))  # its size is bounded by the least share
+def _encode_blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of texts: their characters, the words and n-grams in them, and how often each occurs in training texts."""
 
     def run(batches):
-        part_id, number, model = TaskContext.get().partitionId(), 0, _built(shipped.value)
+        part_id, number = TaskContext.get().partitionId(), 0
         held: list[tuple] = []
 
         def flush():
-            ids, held_out, n, hashes, spelled = ([h[k] for h in held] for k in range(5))
+            ids, held_out, n, hashes, streams, grams, seen = ([h[k] for h in held] for k in range(7))
             n, hashes = np.concatenate(n), np.concatenate(hashes)
             known, code = np.unique(hashes, return_inverse=True)
             training = np.repeat(~np.concatenate(held_out), n)
             times = np.bincount(code, minlength=len(known)).astype("<u4")
             rank = np.empty(len(known), "<u4")
             rank[_by_frequency(times)] = np.arange(len(known))
-            rough = np.concatenate(spelled).astype("<f4").view("<u4") + np.uint32(0x400) & np.uint32(0xFFFFF800)  # twelve bits are enough
+            grams, seen = added_up(np.concatenate(grams), np.concatenate(seen))
+            stream = np.concatenate(streams)
             row = {
                 "block": (part_id << 32) + number, "doc_id": sum((i.to_pylist() for i in ids), []), "held_out": np.concatenate(held_out).tolist(), "n": n.tolist(),
                 "word": known.view(np.int64), "trained": np.bincount(code[training], minlength=len(known)),
-                "times": squeeze(times), "code": squeeze(rank[code]), "spelled": squeeze(rough),
+                "times": squeeze(times), "code": squeeze(rank[code]),
+                "stream": squeeze_bytes(stream), "gram": grams.view(np.int64), "seen": seen,
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -260,14 +149,17 @@ def _encode_blocks(texts: DataFrame, grams: tuple) -> DataFrame:
             for part in slices(batch):
                 words = words_of(part)
                 stream, starts = character_stream(words)
-                tokens = log_probabilities(model, stream, starts)
                 ends = words.first[1:] + np.arange(part.num_rows)
-                is_word = np.ones(len(tokens), bool)
+                is_word = np.ones(len(starts) - 1, bool)
                 is_word[ends] = False
-                hashes = np.full(len(tokens), _END_HASH, np.uint64)
+                hashes = np.full(len(is_word), _END_HASH, np.uint64)
                 hashes[is_word] = words.hashes()
-                held.append((part.column("doc_id"), part.column("held_out").to_numpy(zero_copy_only=False), words.counts() + 1, hashes, tokens))
-                size += len(tokens)
+                held_out = part.column("held_out").to_numpy(zero_copy_only=False)
+                grams, training = grams_of(stream), np.repeat(~held_out, np.diff(starts[ends + 1], prepend=0))
+                mine, others = np.sort(grams[training]), np.unique(grams[~training])
+                mine, seen = _totals(mine, np.ones(len(mine), np.int64))
+                held.append((part.column("doc_id"), held_out, words.counts() + 1, hashes, stream, np.concatenate([mine, others]), np.concatenate([seen, np.zeros(len(others), np.int64)])))
+                size += len(hashes)
                 if size >= _BLOCK_WORDS:
                     yield flush()
                     held, size, number = [], 0, number + 1
@@ -275,8 +167,63 @@ def _encode_blocks(texts: DataFrame, grams: tuple) -> DataFrame:
             yield flush()
 
     longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
-    schema = pa.schema([("block", pa.int64()), ("doc_id", longs), ("held_out", pa.list_(pa.bool_())), ("n", ints), ("word", longs), ("trained", ints), ("times", pa.binary()), ("code", pa.binary()), ("spelled", pa.binary())])
-    return texts.mapInArrow(run, "block long, doc_id array<long>, held_out array<boolean>, n array<int>, word array<long>, trained array<int>, times binary, code binary, spelled binary")
+    schema = pa.schema([
+        ("block", pa.int64()), ("doc_id", longs), ("held_out", pa.list_(pa.bool_())), ("n", ints), ("word", longs), ("trained", ints), ("times", pa.binary()), ("code", pa.binary()),
+        ("stream", pa.binary()), ("gram", longs), ("seen", ints),
+    ])
+    return texts.mapInArrow(run, "block long, doc_id array<long>, held_out array<boolean>, n array<int>, word array<long>, trained array<int>, times binary, code binary, stream binary, gram array<long>, seen array<int>")
+
+
+def _short_grams(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of characters in the training texts, as n-grams, and their counts: at most 65,536."""
+
+    def pairs(batches):
+        for batch in batches:
+            for gram, seen in zip(batch.column("gram"), batch.column("seen")):
+                keys, counts = added_up(_shortened(gram.values.to_numpy().view(np.uint64), 1), seen.values.to_numpy().astype(np.int64))
+                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], names=["gram", "n"])
+
+    rows = blocks.select("gram", "seen").mapInArrow(pairs, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0").collect()
+    return np.array([r["gram"] for r in rows], np.uint64), np.array([r["n"] for r in rows], np.int64)
+
+
+def _spellings(blocks: DataFrame) -> DataFrame:
+    """For every block, the log10 probabilities of its n-grams after training on all blocks, in the order of its n-grams."""
+    short = _short_grams(blocks)
+    head_bits = np.uint64(8 * (ORDER - 2))
+
+    def ask(batches):
+        for batch in batches:
+            for block, gram, seen in zip(batch.column("block").to_pylist(), batch.column("gram"), batch.column("seen")):
+                gram, seen = gram.values.to_numpy(), seen.values.to_numpy()
+                heads = (gram.view(np.uint64) >> head_bits).astype(np.int32)
+                at = np.flatnonzero(np.diff(heads, prepend=-1))
+                offsets = pa.array(np.append(at, len(gram)), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (gram, seen)]
+                yield pa.record_batch([pa.array(heads[at]), pa.array(np.full(len(at), block)), *lists], names=["head", "block", "gram", "seen"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        grams = table["gram"].combine_chunks()
+        asked = grams.flatten().to_numpy().view(np.uint64)
+        known, counts = added_up(asked, table["seen"].combine_chunks().flatten().to_numpy().astype(np.int64))
+        trained = counts > 0
+        share = probabilities(known, known[trained], counts[trained], range(2, ORDER), probabilities(known, *short, range(2)))
+        found = np.log10(share).astype(np.float32)[np.searchsorted(known, asked)]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(grams.value_lengths().to_numpy())]), pa.int32())
+        return pa.table({"block": table["block"], "section": table["head"], "spelled": pa.ListArray.from_arrays(offsets, pa.array(found))})
+
+    asked = blocks.select("block", "gram", "seen").mapInArrow(ask, "head int, block long, gram array<long>, seen array<int>")
+    return asked.groupBy("head").applyInArrow(answer, "block long, section int, spelled array<float>")
+
+
+def _spelled_tokens(stream: np.ndarray, grams: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """log10 probability of each token of a stream, given those of its n-grams."""
+    each = np.empty(len(stream))
+    for at in range(0, len(stream), _STEP):
+        before = min(at, ORDER - 1)
+        each[at : at + _STEP] = found[np.searchsorted(grams, grams_of(stream[at - before : at + _STEP])[before:])]
+    ends = np.flatnonzero((stream == 32) | (stream == END))  # every token's last character
+    return np.add.reduceat(each, np.concatenate([[0], ends[:-1] + 1]))
 
 
 def _word_totals(blocks: DataFrame) -> DataFrame:
@@ -315,7 +262,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     probabilities.  Null and empty texts consist of their end.  Rows without an id count as held out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    blocks = stored(_encode_blocks(texts, count_grams(texts.where("NOT held_out"))), "blocks")
+    blocks = stored(_encode_blocks(texts), "blocks")
     totals = stored(_word_totals(blocks), "totals")
     kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
@@ -323,10 +270,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         row = {name: block[name][0] for name in block.column_names}
         n = row["n"].values.to_numpy()
         times, code = spread(row["times"].as_py()), spread(row["code"].as_py())
-        spelled = spread(row["spelled"].as_py(), "<f4").astype(float)
+        stream = spread_bytes(row["stream"].as_py())
         at = np.cumsum(n) - n
         order = np.argsort(counts["section"].to_numpy())
-        count = np.concatenate([counts["total"][int(k)].values.to_numpy() for k in order])[_by_frequency(times)]
+        in_order = lambda name: np.concatenate([x.values.to_numpy() for x in (counts[name][int(k)] for k in order) if x.is_valid])
+        count = in_order("total")[_by_frequency(times)]
+        spelled = _spelled_tokens(stream, row["gram"].values.to_numpy().view(np.uint64), in_order("spelled"))
         base = np.log10((count + 0.5) / (tokens + 0.5 * (kinds + 1)))
         mixed = np.log10(_BY_COUNT * 10.0 ** base[code] + (1 - _BY_COUNT) * 10.0**spelled)
         return pa.table({
@@ -334,6 +283,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             "train_tokens": np.full(len(n), tokens, np.int64), "base_score": np.add.reduceat(base[code], at), "score": np.add.reduceat(mixed, at),
         })
 
-    return blocks.drop("word", "trained").groupBy("block").cogroup(totals.select("block", "section", "total").groupBy("block")).applyInArrow(
+    answers = totals.select("block", "section", "total").unionByName(_spellings(blocks), allowMissingColumns=True)
+    return blocks.drop("word", "trained", "seen").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -161,23 +161,46 @@ def test_language_model_is_a_probability_and_beats_word_counts(spark, odd):
     held_out = [r for r in rows if r.held_out]
     assert held_out and sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     stream = np.frombuffer(b"abc ab \nab \n", np.uint8)
-    keys, counts = language_model.gram_counts(stream)
-    model = language_model.build({n: (g, c) for n, g, c in language_model.shorter_grams(keys, counts, 1)}, len(stream))
-    known = 10.0 ** model.score[:, :-1].astype(float)
-    assert (known.sum(1) <= 1 + 1e-5).all()
+    grams, counts = language_model.added_up(language_model.grams_of(stream), np.ones(len(stream), np.int64))
+    for gram in [*grams, np.uint64(0)]:  # after every known context and an unknown one
+        after = (gram & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
+        known = language_model.probabilities(after, grams, counts, range(language_model.ORDER))
+        assert (known > 0).all() and known.sum() == pytest.approx(1)
     assert language_model.score_documents(odd, fold(5, 1)).count() == odd.count()
 
 
-def test_lanes_give_what_one_reading_gives():
-    stream = np.frombuffer((invented(5, 3000, "abc") + " \n").encode(), np.uint8)
-    keys, counts = language_model.gram_counts(stream)
-    model = language_model.build({n: (g, c) for n, g, c in language_model.shorter_grams(keys, counts, 3)}, len(stream))
-    state, total = model.start, 0.0
-    for byte in stream:
-        symbol = model.symbol[byte]
-        total += model.score[state, symbol]
-        state = model.follow[state, symbol]
-    assert language_model.log_probabilities(model, stream, np.array([0, len(stream)]))[0] == pytest.approx(total, rel=1e-5)
+def test_language_model_uses_contexts_seen_once(spark):
+    texts = [invented(s, 12, "abc") for s in range(12)] + ["Zq zqx  unique", "zqx unique", "", None]
+    docs = table(spark, texts)
+    rows = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 4 == 1).collect()}
+    order, grams, words = language_model.ORDER, {}, {}
+
+    def steps(text):
+        line = "\n" * (order - 1) + "".join(w + " " for w in WORD.findall((text or "").lower())) + "\n"
+        return [(line[i - order + 1 : i], line[i]) for i in range(order - 1, len(line))]
+
+    for i, text in enumerate(texts):
+        if i % 4 != 1:
+            for word in [*WORD.findall((text or "").lower()), "\n"]:
+                words[word] = words.get(word, 0) + 1
+            for context, char in steps(text):
+                for k in range(order):
+                    seen = grams.setdefault(context[k:], {})
+                    seen[char] = seen.get(char, 0) + 1
+
+    def probability(context, char):
+        shorter = probability(context[1:], char) if context else 1 / 256
+        seen = grams.get(context)
+        return (max(seen.get(char, 0) - 0.6, 0) + 0.6 * len(seen) * shorter) / sum(seen.values()) if seen else shorter
+
+    for i, text in enumerate(texts):
+        score, spelled, word = 0.0, 1.0, ""
+        for context, char in steps(text):
+            spelled, word = spelled * probability(context, char), word + char
+            if char in " \n":
+                share = (words.get(word.rstrip(" "), 0) + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+                score, spelled, word = score + np.log10(0.6 * share + 0.4 * spelled), 1.0, ""
+        assert rows[i].score == pytest.approx(score, rel=1e-5)
 
 
 def test_language_id_on_held_out_texts(spark, odd):
