@@ -1,19 +1,20 @@
 """Find passages that repeat across documents, whole or lightly edited, and cut the later copies.
 
-1. Texts are read as paragraphs: lines, and long lines cut where the hash of two words is the
-   smallest among its neighbours.  Such cuts depend on nearby words only, so a passage pasted into
-   another line still falls into the same paragraphs.
+1. Texts are read as paragraphs in two ways: as whole lines, and as lines cut where the hash of two
+   words is the smallest among its neighbours.  Such cuts depend on nearby words only, so a passage pasted
+   into another line still falls into the same paragraphs; whole lines show copies with edited words.
 2. Each paragraph gets a few MinHash bands.  Band values seen more than once pass a fixed-size
    bitmap; runs of other paragraphs, and runs too short to matter, go no further.
 3. Equal paragraphs count as one.  Those that collide in a band are gathered and compared exactly
    (Jaccard similarity of their word n-grams), and linked ones form a component.
 4. The document with the smallest id keeps a component's text.  In every other document, runs of
-   repeated paragraphs that are long enough are passages to remove.
+   repeated paragraphs of both kinds that are long enough are passages to remove.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 from dimforge.llm.hash_filter import bits_for, frequent_hashes, maybe_in
 from dimforge.llm.scratch import stored
 from dimforge.llm.similarity_join import spanning_links_by_group
-from dimforge.llm.words import mix, slices, words_of
+from dimforge.llm.words import Words, mix, slices, words_of
 from dimforge.operators.components import connected_components
 
 _REACH = 4
 _FLUSH = 1 << 20
+_LINE = np.uint64(0x2545F4914F6CDD1D)  # keeps lines and their parts from meeting
 
 
 def bands_for(percent: int, recall: float = 0.99) -> int:
@@ -37,10 +39,12 @@ def bands_for(percent: int, recall: float = 0.99) -> int:
 
 
 class Paragraphs:
-    """Paragraphs of a slice of texts: document, number, span, words, key of the n-gram set, and bands."""
+    """Paragraphs of a slice of texts: document, first word, span, words, key of the n-gram set, and bands.
 
-    def __init__(self, part: pa.RecordBatch, size: int, bands: int):
-        words = words_of(part)
+    They are ``whole`` lines or the parts of lines.
+    """
+
+    def __init__(self, words: Words, size: int, bands: int, whole: bool):
         hashes, n = words.hashes(), len(words.start)
         lines = np.searchsorted(np.flatnonzero(words.data == 10), words.start)
         place = lines.astype(np.int64) + words.doc  # texts follow one another, so this changes with either
@@ -53,9 +57,9 @@ class Paragraphs:
             same = place[d:] == place[:-d]
             cut[d:] &= same & (pair[d:] < pair[:-d])  # no cut right after the start of a line
             cut[:-d] &= ~same | (pair[:-d] <= pair[d:])
-        at = np.flatnonzero(begin | cut)
-        self.doc, self.at, self.words = words.doc[at], at, np.diff(np.append(at, n))
-        self.number = np.arange(len(at)) - np.searchsorted(self.doc, self.doc)
+        at = np.flatnonzero(begin if whole else begin | cut)
+        self.doc, self.words = words.doc[at], np.diff(np.append(at, n))
+        self.number = at - words.first[self.doc]
         self.start = words.start[at] - words.offsets[self.doc]
         self.end = words.end[at + self.words - 1] - words.offsets[self.doc] if n else at
         # n-grams that lie within the paragraph; a shorter paragraph is one n-gram
@@ -76,8 +80,15 @@ class Paragraphs:
         heads = self.first[:-1]
         none = np.zeros(0, np.uint64)
         reduce = lambda f, v: f.reduceat(v, heads) if len(heads) else none
-        self.key = mix(reduce(np.add, mix(self.value ^ np.uint64(0x5DEECE66D)))).view(np.int64)
-        self.bands = [mix(reduce(np.minimum, mix(self.value ^ np.uint64((b + 1) * 0xA0761D6478BD642F & (1 << 64) - 1))) + np.uint64(b)) for b in range(bands)]
+        kind = _LINE if whole else np.uint64(0)
+        self.key = mix(reduce(np.add, mix(self.value ^ np.uint64(0x5DEECE66D))) ^ kind).view(np.int64)
+        self.bands = [mix(reduce(np.minimum, mix(self.value ^ np.uint64((b + 1) * 0xA0761D6478BD642F & (1 << 64) - 1))) + np.uint64(b) ^ kind) for b in range(bands)]
+
+
+def _both(part: pa.RecordBatch, size: int, bands: int) -> Iterator[Paragraphs]:
+    words = words_of(part)
+    for whole in (False, True):
+        yield Paragraphs(words, size, bands, whole)
 
 
 def _runs(doc: np.ndarray, flag: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
@@ -93,21 +104,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
 
     Returns a row per passage: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``n_words``,
     ``first_doc_id`` (the document that keeps the text) and ``n_docs`` (documents that share its most
-    common paragraph).  ``min_words`` counts whole paragraphs, so about a dozen words at either edge of
-    a passage may not count: with 20, practically every passage of over 50 words is found.  Repeats within
+    common paragraph).  Lines count as repeated if ``percent`` / 100 of their n-grams are the same.
+    ``min_words`` counts whole paragraphs, so about a dozen words at either edge of a passage inside other
+    lines may not count: with 20, practically every such passage of over 50 words is found.  Repeats within
     one document stay.  Null and empty texts, and rows without an id, have no passages; rows that
     share an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     bands = bands_for(percent)
-    repeated = frequent_hashes(texts.select("text"), lambda batch: (np.concatenate(Paragraphs(part, size, bands).bands) for part in slices(batch)), 2, bits_for(texts))
+    repeated = frequent_hashes(texts.select("text"), lambda batch: (np.concatenate(p.bands) for part in slices(batch) for p in _both(part, size, bands)), 2, bits_for(texts))
     shipped = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def select(batches):
         sent: set[int] = set()
         for batch in batches:
-            for part in slices(batch):
-                p = Paragraphs(part, size, bands)
+            for part, p in ((part, p) for part in slices(batch) for p in _both(part, size, bands)):
                 may = np.zeros(len(p.doc), bool)
                 for band in p.bands:
                     may |= maybe_in(shipped.value, band)
@@ -141,9 +152,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
     # Counting documents after removing repeats within them is exact, and no task gathers a common paragraph's rows.
     owners = named.select("kind", "doc_id").distinct().groupBy("kind").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n_docs")).where("n_docs > 1")
     later = named.join(owners, "kind").where("doc_id > first_doc_id")
-    island = F.col("number") - F.row_number().over(W.partitionBy("doc_id").orderBy("number"))
-    passages = later.withColumn("island", island).groupBy("doc_id", "island").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"), F.max("n_docs").alias("n_docs")
+    # Lines and their parts overlap: a passage goes on as long as the next one starts within it or right after it.
+    in_order = W.partitionBy("doc_id").orderBy("number", "words")
+    reached = F.max(F.col("number") + F.col("words")).over(in_order.rowsBetween(W.unboundedPreceding, -1))
+    later = later.withColumn("new", F.coalesce(F.col("number") > reached, F.lit(True)).cast("int"))
+    passages = later.withColumn("island", F.sum("new").over(in_order.rowsBetween(W.unboundedPreceding, 0))).groupBy("doc_id", "island").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max(F.col("number") + F.col("words")) - F.min("number")).alias("n_words"), F.min("first_doc_id").alias("first_doc_id"), F.max("n_docs").alias("n_docs")
     )
     return passages.where(F.col("n_words") >= min_words).drop("island").select("doc_id", "start", "end", "n_words", "first_doc_id", "n_docs")
 

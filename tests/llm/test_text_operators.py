@@ -153,6 +153,15 @@ def test_repeated_passages_are_found_inside_other_lines(spark):
         assert r.n_chars == (None if r.text is None else len(r.text))
 
 
+def test_repeated_lines_with_an_edited_word_are_found(spark):
+    line = invented(71, 23).split()
+    edited = " ".join([line[0], "changed", *line[2:]])
+    texts = [f"{invented(72, 40)}\n{' '.join(line)}\n{invented(73, 40)}", f"{invented(74, 40)}\n{edited}\n{invented(75, 40)}", invented(76, 90)]
+    (found,) = passage_dedup.repeated_passages(table(spark, texts)).collect()
+    assert (found.doc_id, found.first_doc_id, found.n_words, found.n_docs) == (1, 0, 23, 2)
+    assert texts[1].encode()[found.start : found.end].decode() == edited
+
+
 def test_language_model_is_a_probability_and_beats_word_counts(spark, odd):
     # In these texts a word tells the next one, which counts of single words can't know.
     cycle = invented(9, 40).split()
