@@ -67,7 +67,7 @@ def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, per_language: int = 1000, centroids: int = 4, margin: float = 0.5) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` rows a language.
+    """Learn from ``text`` and ``lang`` of about ``per_language`` different texts a language.
 
     The rows with the smallest hashes of their text are taken, so the sample does not depend on the
     order of the table, and repeated texts add nothing.  Languages are expected to be few.
@@ -99,9 +99,9 @@ def fit(labelled: DataFrame, per_language: int = 1000, centroids: int = 4, margi
 
 
 def _smallest(rows: DataFrame, n: int) -> DataFrame:
-    """About ``n`` rows per language with the smallest keys, by a threshold on the key's range."""
+    """About ``n`` different texts per language with the smallest keys, by a threshold on the key's range."""
     span = 2.0**64
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.select("lang", "key").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     limit = F.lit(None).cast("double")
     for lang, count in counts.items():
         limit = F.when(F.col("lang") == lang, -span / 2 + span * min(1.0, n / count)).otherwise(limit)

@@ -223,6 +223,13 @@ def test_language_id_on_held_out_texts(spark, odd):
         assert (r.lang_pred, r.rejected) == ("und", True)
 
 
+def test_language_id_learns_all_texts_beside_many_copies(spark):
+    # Invented texts: one of them fills nearly all rows of its language.
+    texts = [invented(s, 30, "abcdef") for s in range(20)] + [invented(99, 30, "abcdef")] * 2000
+    rows = table(spark, texts, ["xx"] * len(texts)).withColumn("key", F.xxhash64("text"))
+    assert language_id._smallest(rows, 100).count() == 21
+
+
 def test_quality_classifier_on_held_out_texts(spark, odd):
     texts = [invented(s, 40).upper() + "!!" if s % 3 == 0 else invented(s, 40) for s in range(240)]
     docs = table(spark, texts)
