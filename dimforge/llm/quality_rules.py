@@ -2,8 +2,8 @@
 
 Fixed cutoffs reject whole sources that merely write differently.  Here the spread of every
 statistic is summarised per language and source in a quantile sketch; a document is rejected
-if a statistic lies far outside its group's middle half.  Sketches merge, so groups with few
-documents use the sketch of their language, and languages with few the sketch of the corpus.
+if a statistic lies far outside its group's middle half.  Sketches merge, so the cutoffs
+of groups with few documents lean on those of their language, and of languages with few on those of the corpus.
 
 All steps are column expressions and aggregates.  A text's repeated windows are found within
 its own row, so texts are never shuffled.
@@ -92,6 +92,8 @@ def measure(docs: DataFrame) -> DataFrame:
 def cutoffs(measured: DataFrame, min_docs: int = 200) -> DataFrame:
     """Upper cutoff of each statistic per language and source.
 
+    A group's own cutoff weighs as much as its share of ``min_docs`` documents, and fully from there on; the
+    rest is its language's, weighed alike, and the corpus's.  One more document never turns a cutoff over.
     Documents that fail the fixed base rules would only widen the spread, so they are left out.
     """
     sketches = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
@@ -110,11 +112,13 @@ def cutoffs(measured: DataFrame, min_docs: int = 200) -> DataFrame:
 
     own, by_lang, overall = limits(groups, "_own"), limits(groups.groupBy("lang").agg(*merged), "_lang"), limits(groups.agg(*merged), "_all")
     table = own.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(overall))  # one row
+    weight = lambda n: F.least(F.lit(1.0), F.col(n) / F.lit(min_docs))
+    blend = lambda n, own, wider: weight(n) * own + (1 - weight(n)) * wider
     return table.select(
         F.col("lang").alias("group_lang"),
         F.col("source").alias("group_source"),
         *[
-            F.when(F.col("n_own") >= min_docs, F.col(f"{name}_own")).when(F.col("n_lang") >= min_docs, F.col(f"{name}_lang")).otherwise(F.col(f"{name}_all")).alias(f"max_{name}")
+            blend("n_own", F.col(f"{name}_own"), blend("n_lang", F.col(f"{name}_lang"), F.col(f"{name}_all"))).alias(f"max_{name}")
             for name in RULES
         ],
     )

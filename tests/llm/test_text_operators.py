@@ -113,6 +113,16 @@ def test_quality_rules_count_like_a_loop(spark, odd):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_cutoffs_of_a_small_source_beside_a_large_one(spark):
+    # Invented texts: every document of the small source has two symbols in ten words.
+    small = [f"{invented(s, 8)} # #" for s in range(19)]
+    docs = table(spark, small + [invented(s, 10) for s in range(100, 200)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") < 19, "small").otherwise("large"))
+    rows = quality_rules.judge(docs, min_docs=20).where("doc_id < 19").collect()
+    assert all(r.kept for r in rows)
+    assert rows[0].max_symbols_per_word == pytest.approx(0.95 * 0.3 + 0.05 * 0.1, abs=1e-6)
+
+
 def test_similarity_join_equals_all_pairs(spark, odd):
     rng = random.Random(8)
     base = [invented(s, 80).split() for s in range(6)]
