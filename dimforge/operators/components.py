@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.sources.storage import checkpoint_root
+from dimforge.sources.storage import checkpoint_root, delete_folder
 
 _LINKS_PER_TASK = 500_000
 _LEAST_TASKS = 16
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
 
     Every node's neighbours are linked to the smallest of them instead, first those above the node
     and then those below, until nothing changes.  The number of links never grows, a few rounds
-    suffice, and each round is written to the shared checkpoint folder, so lineage stays short.
+    suffice, and each round is written to the shared checkpoint folder, so lineage stays short.  A
+    round's table is deleted once the next one is stored.
     """
     spark = links.sparkSession
     folder = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}"
@@ -43,6 +44,7 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         tasks = max(_LEAST_TASKS, before[0] // _LINKS_PER_TASK)
         below.select("l.a", "l.b").distinct().coalesce(tasks).write.parquet(f"{folder}/{step}")
         current = spark.read.schema(ordered.schema).parquet(f"{folder}/{step}")
+        delete_folder(spark, f"{folder}/{step - 1}")
         after = mark(current)
         if after == before:
             break

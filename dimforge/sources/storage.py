@@ -37,6 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that the caller wrote itself and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def input_state(spark: SparkSession, inputs: str) -> str:
     """A short text that changes when a Parquet file under ``inputs`` is added, removed or rewritten."""
     files = (
@@ -137,8 +143,7 @@ class Workspace:
         try:
             yield self.spark.read.schema(df.schema).parquet(target)
         finally:
-            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            delete_folder(self.spark, target)
 
     # -- progress markers ------------------------------------------------------
     def mark_done(self, name: str, step: str) -> None:
