@@ -30,14 +30,15 @@ from pyspark.sql import DataFrame
 
 from dimforge.llm.words import slices
 
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPLIT = regex.compile(WORD_PATTERN)
 _NEVER = 1 << 40
 _CACHED_CHUNKS = 1 << 20
 _CACHED_PAIRS = 1 << 21
 _GATHER = 1 << 18
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves, the others as letters from 256 up."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -66,7 +67,7 @@ class Spelling:
 class BytePairEncoder:
     def __init__(self, model: str):
         spec = json.loads(model)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocabulary = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in self.added}
         size = max([*vocabulary.values(), *self.added.values()]) + 1

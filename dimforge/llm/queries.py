@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import bpe, fingerprint, language_id, language_model, length_histogram, packing, passage_dedup, quality_classifier, quality_rules, similarity_join
+from dimforge.llm import bpe, fill_in_middle, fingerprint, language_id, language_model, length_histogram, packing, passage_dedup, quality_classifier, quality_rules, similarity_join, token_alignment
 from dimforge.sources.tables import read_table
 
 
@@ -79,3 +79,17 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and its edited form, and how alike they are."""
     return fingerprint.compare_with_edits(read_table(spark, root, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document, and how common its pairs of ids are."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_tokenizers(read_table(spark, root, "documents"), tokenizer_model("byte_bpe_50k.json", folder), pieces)
+
+
+def rearrange_for_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
