@@ -1,7 +1,7 @@
 """Align the tokens of two tokenizers over the same texts, and count which ids stand for the same bytes.
 
 Tokens of both sides are laid out by the byte where they end.  Every end of the shorter list is searched
-in the longer one, first at doubling distances from the start of its text, then by halving.  An end found in both lists closes
+in the longer one, first at doubling distances from where an earlier one was found, then by halving.  An end found in both lists closes
 a group of tokens that cover the same bytes, and the places of two neighbouring ends say which
 tokens of the other side a token overlaps, so pairs are never tried out.
 
@@ -12,6 +12,7 @@ pair of ids once, with its count, and gets back the totals of its own pairs.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 from hashlib import sha256
 
@@ -30,6 +31,9 @@ from dimforge.llm.words import slices
 
 _BLOCK_LINKS = 1 << 21
 _SPACE = "▁"
+_CACHED_WORDS = 1 << 18
+_LONG_WORD = 64
+_STRIDE = 32
 
 
 class BytesVocabulary:
@@ -44,8 +48,8 @@ class BytesVocabulary:
         for entry, i in entries.items():
             self.entries[i] = entry
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + t) for t in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(self.encoding.encode_ordinary(" " + t), np.int64) for t in texts]
 
 
 class PieceVocabulary:
@@ -56,8 +60,23 @@ class PieceVocabulary:
         pieces = [p.id_to_piece(i) for i in range(p.get_piece_size())]
         self.entries = [bytes([int(x[3:5], 16)]) if p.is_byte(i) else x.replace(_SPACE, " ").encode() for i, x in enumerate(pieces)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.processor.encode(texts, num_threads=1)
+        # If no piece goes on after a space into the next word, merges never cross words, and each word can be remembered.
+        self.by_word = not any(_SPACE in x.lstrip(_SPACE) for x in pieces)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        words = [None if not self.by_word or _SPACE in t else t.split(" ") for t in texts]
+        words = [None if w is None or "" in w else w for w in words]  # runs of spaces are tokens of their own
+        new = set().union(*(w for w in words if w)).difference(self.known)
+        if len(self.known) + len(new) > _CACHED_WORDS:
+            self.known.clear()
+            new = set().union(*(w for w in words if w))
+        asked = list(new)
+        found = dict(zip(asked, (array("I", ids).tobytes() for ids in self.processor.encode(asked, num_threads=1))))
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= _LONG_WORD)
+        known = self.known
+        plain = lambda t: array("I", self.processor.encode(t)).tobytes()
+        return [np.frombuffer(plain(t) if w is None else b"".join([known[x] if x in known else found[x] for x in w]), np.uint32) for t, w in zip(texts, words)]
 
 
 class Side:
@@ -72,7 +91,7 @@ class Side:
     def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text's ids end."""
         ids = self.encode(texts)
-        return np.concatenate([np.array(i, np.int64) for i in ids] or [np.zeros(0, np.int64)]), np.cumsum([len(i) for i in ids], dtype=np.int64)
+        return np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), np.cumsum([len(i) for i in ids], dtype=np.int64)
 
 
 class Aligner:
@@ -86,14 +105,9 @@ def aligner(bytes_model: str, piece_model: bytes) -> Aligner:
     return Aligner(bytes_model, piece_model)
 
 
-def gallop(wanted: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Index of the first of the sorted ``ends`` that is at least each ``wanted`` value, searched from ``start`` on.
-
-    All searches move together: their distance from ``start`` doubles until the end found is large
-    enough, then the last step is halved.  Every ``wanted`` value has such an end.
-    """
-    low, step = start - 1, 1  # the end at ``low`` is always too small
-    high, going = start.copy(), np.flatnonzero(ends[start] < wanted)
+def _search(wanted: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarray:
+    low, high, step = start - 1, start.copy(), 1  # the end at ``low`` is always too small
+    going = np.flatnonzero(ends[start] < wanted)
     while len(going):
         low[going] = high[going]
         step *= 2
@@ -108,6 +122,17 @@ def gallop(wanted: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarra
     return high
 
 
+def gallop(wanted: np.ndarray, ends: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Index of the first of the sorted ``ends`` that is at least each ``wanted`` value, searched from ``start`` on.
+
+    Many searches move together: their distance from the start doubles until the end found is large
+    enough, then the last step is halved.  Every 32nd goes first, and the ones after it start where it
+    ended, so they are short.  Both lists are sorted, and every ``wanted`` value has such an end.
+    """
+    first = _search(wanted[::_STRIDE], ends, start[::_STRIDE])
+    return _search(wanted, ends, np.maximum(start, np.repeat(first, _STRIDE)[: len(wanted)]))
+
+
 def overlaps(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of two lists (given by their ends) that share bytes.
 
