@@ -15,33 +15,30 @@ from pyspark.sql import functions as F
 from dimforge.functions.timeparse import days_in_month
 
 
-def slot_upsert(
-    prev: DataFrame,
+def upsert_slots(
+    stored: DataFrame,
     daily: DataFrame,
     keys: list[str],
-    day: dt.date,
+    days: list[dt.date],
     arrays: dict[str, str],
     element_type: str,
-    month_col: str = "month_start",
 ) -> DataFrame:
-    """Write ``day``'s values into the monthly arrays (an upsert on ``keys``).
+    """Replace the slots of ``days`` (of one month) in the ``stored`` monthly arrays, an upsert on ``keys``.
 
-    ``prev`` holds ``keys + [month_col] + arrays`` for the month of ``day``;
-    ``daily`` holds ``keys`` plus one value column per array (named by the
-    values of ``arrays``, which maps array column -> value column).  New keys
-    get zero-filled arrays; keys without a value for the day get 0 in its slot.
+    ``daily`` holds ``keys``, ``day`` and one value column per array; ``arrays`` maps array
+    columns to value columns.  Every other slot keeps its value.  Keys without a value for a day get 0
+    there, also if they had one before; new keys start with zeros, and no key ever disappears.
     """
-    month = day.replace(day=1)
-    n = days_in_month(month)
-    slot = day.day - 1
-    zeros = F.array_repeat(F.lit(0).cast(element_type), n)
-    merged = prev.select(*keys, *arrays.keys()).join(daily.select(*keys, *arrays.values()), keys, "full")
-    out = [*keys, F.lit(month).alias(month_col)]
-    for arr_col, val_col in arrays.items():
-        value = F.coalesce(F.col(val_col).cast(element_type), F.lit(0).cast(element_type))
-        base = F.coalesce(F.col(arr_col), zeros)
-        out.append(F.transform(base, lambda x, i: F.when(i == slot, value).otherwise(x)).alias(arr_col))
-    return merged.select(*out)
+    loaded = sorted({d.day for d in days})
+    zero = F.lit(0).cast(element_type)
+    value = lambda column, day: F.max(F.when(F.dayofmonth("day") == day, F.col(column).cast(element_type)))
+    new = daily.groupBy(*keys).agg(*[F.array(*[value(v, day) for day in loaded]).alias(f"new_{a}") for a, v in arrays.items()])
+    merged = stored.select(*keys, *arrays).join(new, keys, "full")
+    slots = lambda a: [
+        F.coalesce(F.get(f"new_{a}", F.lit(loaded.index(day))) if day in loaded else F.get(a, F.lit(day - 1)), zero)
+        for day in range(1, days_in_month(days[0]) + 1)
+    ]
+    return merged.select(*keys, *[F.array(*slots(a)).alias(a) for a in arrays])
 
 
 def array_length_histogram(df: DataFrame, array_col: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Activity date lists, bitmaps and monthly metric arrays over the hit log.
 
-Daily state tables are partitioned by their snapshot date.  Every daily step
-reads the previous day's partition and that day's activity (staged once,
-partitioned by date, so a day's read prunes to one folder) and replaces its
-own partition.
+Hits are reduced to counts per user, host, device and day as their files arrive, and kept by day.
+A daily job reads the previous day's partition and that day's counts, and replaces its own
+partition; a monthly array job replaces the slots of the days that it loads.
 """
 
 from __future__ import annotations
@@ -12,20 +11,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from dimforge.functions.timeparse import days_in_month, month_bounds
 from dimforge.operators import activity as act
 from dimforge.operators import quality, reduced
-from dimforge.plans.webdata import DEFAULT_MONTH, calendar, logged_in_month_hits, month_hits
-from dimforge.sources.storage import Workspace
-from dimforge.sources.tables import read_table
+from dimforge.plans import web
+from dimforge.plans.webdata import DEFAULT_MONTH, calendar, logged_in_month_hits, month_hits, readable_hits
+from dimforge.sources.arrivals import DailyLog, DailyTable
+from dimforge.sources.storage import Workspace, input_state
+from dimforge.sources.tables import read_table, table_path
 
 FAMILY = "activity"
-
-
-def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+FIRST_DAY = dt.date(2023, 1, 1)  # the site's first day; hits before it have a wrong time
 
 
 def month_days(month: dt.date) -> list[dt.date]:
@@ -33,47 +31,25 @@ def month_days(month: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((nxt - first).days)]
 
 
-def _staged_activity(ws: Workspace, name: str, activity: DataFrame, keys: list[str], month: str) -> DataFrame:
-    """Distinct (keys, active_date) rows, written once per month partitioned by date."""
-    table = f"{name}__activity"
-    if month not in ws.done_steps(table):
-        distinct = activity.select(*keys, "active_date").distinct()
-        ws.replace_partitions(distinct, table, ["active_date"])
-        ws.mark_done(table, month)
-    schema = StructType([*[activity.schema[k] for k in keys], StructField("active_date", DateType())])
-    return ws.read(table, schema)
-
-
-def build_datelists(
-    ws: Workspace,
-    name: str,
-    activity: DataFrame,
-    keys: list[str],
-    days: list[dt.date],
-    list_col: str = "dates_active",
-) -> DataFrame:
-    """Daily date-list snapshots for ``days`` (of one month), one stored partition per day.
-
-    The first day goes on from the day before it if that is stored, so months follow one another.
-    """
-    staged = _staged_activity(ws, name, activity, keys, f"{days[0]:%Y-%m}")
-    schema = StructType(
-        [
-            *[activity.schema[k] for k in keys],
-            StructField(list_col, ArrayType(DateType())),
-            StructField("snapshot_date", DateType()),
-        ]
-    )
-    empty = ws.spark.createDataFrame([], schema)
-    starts_anew = str(days[0] - dt.timedelta(days=1)) not in ws.done_steps(name)
+def _daily_counts(raw: DataFrame) -> DataFrame:
+    hits = readable_hits(raw, ["user_id", "host", "device_id"])
+    return hits.groupBy("user_id", "host", "device_id", F.col("event_date").alias("day")).agg(F.count(F.lit(1)).alias("hits"))
+
 
-    def step(day: dt.date) -> DataFrame:
-        prev = empty if day == days[0] and starts_anew else ws.read_partition(name, "snapshot_date", day - dt.timedelta(days=1), schema)
-        today = staged.where(F.col("active_date") == F.lit(day))
-        return act.datelist_step(prev, today, keys, day, list_col)
+def daily_log(spark: SparkSession, root: str) -> DailyLog:
+    """Hits per user, host, device and day, of all files of ``web_events`` that have arrived."""
+    return DailyLog(Workspace.lasting(spark, FAMILY, root), "daily_hits", table_path(root, "web_events"), _daily_counts, FIRST_DAY)
 
-    ws.run_steps(name, days, step, "snapshot_date")
-    return ws.read(name, schema).where(F.col("snapshot_date").between(days[0], days[-1]))
+
+def build_datelists(log: DailyLog, name: str, active: DataFrame, keys: list[str], until: dt.date, list_col: str = "dates_active") -> DailyTable:
+    """Daily date-list snapshots up to ``until``, one stored partition per day; only missing ones are built.
+
+    ``active`` holds ``keys`` and ``day`` and is read one day at a time.
+    """
+    schema = StructType([*[active.schema[k] for k in keys], StructField(list_col, ArrayType(DateType())), StructField("snapshot_date", DateType())])
+    table = DailyTable(log, name, "snapshot_date", schema)
+    table.fold(until, lambda before, day: act.datelist_step(before, active.where(F.col("day") == F.lit(day)), keys, day, list_col))
+    return table
 
 
 def user_activity(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
@@ -82,61 +58,47 @@ def user_activity(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH
     )
 
 
+def user_datelists(spark: SparkSession, root: str, until: dt.date) -> DailyTable:
+    log = daily_log(spark, root)
+    return build_datelists(log, "user_datelists", log.rows().where("user_id IS NOT NULL"), ["user_id"], until)
+
+
 def user_datelist_month(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
     """Cumulative user date lists for every day of ``month``, built one day at a time."""
-    ws = workspace(spark, root)
-    return build_datelists(ws, "user_datelists", user_activity(spark, root, month), ["user_id"], month_days(month))
+    days = month_days(month)
+    return user_datelists(spark, root, days[-1]).read(days[0], days[-1])
 
 
 def user_datelist_step(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 31)) -> DataFrame:
-    """Advance the user date lists to ``day`` from the stored snapshot of the day before."""
-    ws = workspace(spark, root)
-    month = day.replace(day=1)
-    days = [d for d in month_days(month) if d < day]
-    activity = user_activity(spark, root, month)
-    stored = build_datelists(ws, "user_datelists", activity, ["user_id"], days) if days else None
-    schema = StructType([StructField("user_id", StringType()), StructField("dates_active", ArrayType(DateType())), StructField("snapshot_date", DateType())])
-    prev = (
-        stored.where(F.col("snapshot_date") == F.lit(day - dt.timedelta(days=1)))
-        if stored is not None
-        else spark.createDataFrame([], schema)
-    )
-    today = activity.where(F.col("active_date") == F.lit(day))
-    out = act.datelist_step(prev, today, ["user_id"], day)
-    ws.replace_partitions(out, "user_datelists", ["snapshot_date"])
-    ws.mark_done("user_datelists", str(day))
-    return ws.read_partition("user_datelists", "snapshot_date", day, schema)
-
+    """Advance the user date lists to ``day`` from the stored snapshot of the day before.
 
-def browser_activity(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
-    """(user, browser, date) activity; unknown devices and null browsers read ``Not Provided``."""
-    ev = logged_in_month_hits(spark, root, ["user_id", "device_id"], month)
-    devices = read_table(spark, root, "devices", ["device_id", "browser_type"])
-    j = ev.join(devices, "device_id", "left")
-    return j.select(
-        "user_id",
-        F.coalesce(F.col("browser_type"), F.lit("Not Provided")).alias("browser_type"),
-        F.col("event_date").alias("active_date"),
-    )
+    Earlier days are built first if they are missing, and ``day`` itself is always built anew.
+    """
+    log = daily_log(spark, root)
+    active = log.rows().where("user_id IS NOT NULL")
+    before = day - dt.timedelta(days=1)
+    table = build_datelists(log, "user_datelists", active, ["user_id"], before)
+    table.write_day(act.datelist_step(table.day(before), active.where(F.col("day") == F.lit(day)), ["user_id"], day), day)
+    return table.day(day)
 
 
 def user_browser_datelist_step(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 31)) -> DataFrame:
-    """Date lists per (user, browser) as of ``day``, built by daily steps."""
-    ws = workspace(spark, root)
-    days = [d for d in month_days(day.replace(day=1)) if d <= day]
-    table = build_datelists(ws, "user_browser_datelists", browser_activity(spark, root, day.replace(day=1)), ["user_id", "browser_type"], days)
-    return table.where(F.col("snapshot_date") == F.lit(day))
+    """Date lists per (user, browser) as of ``day``, built by daily steps.
+
+    Unknown devices and null browsers read ``Not Provided``.  A changed device table starts the lists anew.
+    """
+    log = daily_log(spark, root)
+    devices = read_table(spark, root, "devices", ["device_id", "browser_type"])
+    browsers = log.rows().where("user_id IS NOT NULL").join(devices, "device_id", "left").withColumn("browser_type", F.coalesce("browser_type", F.lit("Not Provided")))
+    name = f"user_browser_datelists-{input_state(spark, [table_path(root, 'devices')])}"
+    return build_datelists(log, name, browsers, ["user_id", "browser_type"], day).day(day)
 
 
 def host_datelist_step(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 31)) -> DataFrame:
     """Date lists per host as of ``day``, counting logged-in hits only."""
-    ws = workspace(spark, root)
-    month = day.replace(day=1)
-    ev = logged_in_month_hits(spark, root, ["host"], month).where(F.col("host").isNotNull())
-    activity = ev.select("host", F.col("event_date").alias("active_date"))
-    days = [d for d in month_days(month) if d <= day]
-    table = build_datelists(ws, "host_datelists", activity, ["host"], days, list_col="host_activity_datelist")
-    return table.where(F.col("snapshot_date") == F.lit(day))
+    log = daily_log(spark, root)
+    active = log.rows().where("user_id IS NOT NULL AND host IS NOT NULL")
+    return build_datelists(log, "host_datelists", active, ["host"], day, "host_activity_datelist").day(day)
 
 
 def user_browser_datelist_map(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 31)) -> DataFrame:
@@ -162,92 +124,108 @@ def user_activity_flags(spark: SparkSession, root: str, as_of: dt.date = dt.date
 # -- monthly metric arrays ------------------------------------------------------------
 
 
-def _spark_type(name: str):
-    return {"double": DoubleType(), "bigint": LongType()}[name]
-
-
-def load_monthly_arrays(
-    ws: Workspace,
-    name: str,
-    daily: DataFrame,
-    keys: list[str],
-    arrays: dict[str, str],
-    element_type: str,
-    days: list[dt.date],
-    extra: dict[str, str] | None = None,
-) -> DataFrame:
-    """Load ``days`` into the monthly arrays and return the month's rows.
-
-    ``daily`` holds keys, ``day`` and one value column per array (``arrays``
-    maps array column -> value column).  Loading a day writes only that day's
-    slot: its values go to a slot table partitioned by day, replacing that day
-    only, so days load in any order and re-loading a day changes nothing.  The
-    monthly table is then upserted from the slots: every key with a value in
-    the month gets a full-length array, slot ``i`` holding day ``i`` (0 when
-    none).  ``extra`` adds constant key columns such as a metric name.
+class MonthlyArrays:
+    """A stored table of one row per key and month, with an array slot for each day.
+
+    Loading days reads the stored arrays and those days' values, writes the month as a new version,
+    and then records it.  A stop before the record leaves the old version in place.
     """
-    extra = extra or {}
-    month = days[0].replace(day=1)
-    n = days_in_month(month)
-    slots = f"{name}__slots"
-    day_set = [F.lit(d) for d in days]
-    todays = daily.where(F.col("day").isin(*day_set)).select(
-        *keys, *[F.col(v).cast(element_type).alias(v) for v in arrays.values()], "day"
-    )
-    ws.replace_partitions(todays, slots, ["day"])
-    slot_schema = StructType(
-        [*[daily.schema[k] for k in keys], *[StructField(v, _spark_type(element_type)) for v in arrays.values()], StructField("day", DateType())]
-    )
-    first, nxt = month_bounds(month)
-    in_month = ws.read(slots, slot_schema).where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(nxt)))
-    dom = F.dayofmonth("day")
-    zero = F.lit(0).cast(element_type)
-    assembled = in_month.groupBy(*keys).agg(
-        *[
-            F.array(*[F.coalesce(F.max(F.when(dom == i, F.col(v))), zero) for i in range(1, n + 1)]).alias(a)
-            for a, v in arrays.items()
-        ]
-    )
-    out = assembled.select(*keys, *arrays.keys(), *[F.lit(v).alias(k) for k, v in extra.items()], F.lit(month).alias("month_start"))
-    ws.replace_partitions(out, name, ["month_start", *extra.keys()])
-    schema = StructType(
-        [
-            *[daily.schema[k] for k in keys],
-            *[StructField(a, ArrayType(_spark_type(element_type))) for a in arrays],
-            *[StructField(k, StringType()) for k in extra],
-            StructField("month_start", DateType()),
-        ]
-    )
-    table = ws.read(name, schema).where(F.col("month_start") == F.lit(month))
-    for k, v in extra.items():
-        table = table.where(F.col(k) == F.lit(v))
-    return table
+
+    def __init__(self, log: DailyLog, name: str, key: StructField, arrays: dict[str, str], element: DataType):
+        self.log, self.ws, self.name, self.key, self.arrays = log, log.ws, name, key, arrays
+        self.element = element.simpleString()
+        self.schema = StructType([key, *[StructField(a, ArrayType(element)) for a in arrays]])
+
+    def _versions(self, month: dt.date) -> tuple[int, int]:
+        """The latest version of ``month`` and the last batch of files in it; -1 if there is none."""
+        table = f"{self.name}__versions"
+        if not self.ws.exists(table):
+            return -1, -1
+        rows = self.ws.spark.read.schema("month string, version int, batch int").parquet(self.ws.path(table)).where(F.col("month") == str(month))
+        latest = rows.agg(F.max(F.struct("version", "batch"))).first()[0]
+        return tuple(latest) if latest else (-1, -1)
+
+    def read(self, month: dt.date) -> DataFrame:
+        version, _ = self._versions(month)
+        if version < 0:
+            return self.ws.spark.createDataFrame([], self.schema)
+        return self.ws.read(f"{self.name}/{month}-{version}", self.schema)
+
+    def load(self, daily: DataFrame, days: list[dt.date], stored: DataFrame | None = None) -> None:
+        """Replace the slots of ``days``, all of one month, by the values in ``daily``; all others stay as ``stored``."""
+        month = days[0].replace(day=1)
+        version, batch = self._versions(month)
+        values = daily.where(F.col("day").isin(*[F.lit(d) for d in days]))
+        merged = reduced.upsert_slots(self.read(month) if stored is None else stored, values, [self.key.name], days, self.arrays, self.element)
+        self.ws.overwrite(merged, f"{self.name}/{month}-{version + 1}")
+        record = self.ws.spark.createDataFrame([(str(month), version + 1, batch)], "month string, version int, batch int")
+        self.ws.append(record.coalesce(1), f"{self.name}__versions")
+
+    def bring_up_to_date(self, daily: DataFrame, month: dt.date) -> DataFrame:
+        """Load the days of ``month`` whose files have arrived since the last load, and return its rows."""
+        _, batch = self._versions(month)
+        changed = self.log.changed_days(batch)
+        days = [d for d in month_days(month) if changed is None or d in changed]
+        if days:
+            self.load(daily, days)
+            version, _ = self._versions(month)
+            record = self.ws.spark.createDataFrame([(str(month), version, self.log.latest)], "month string, version int, batch int")
+            self.ws.append(record.coalesce(1), f"{self.name}__versions")
+        return self.read(month)
+
+
+def _user_hits(log: DailyLog) -> tuple[MonthlyArrays, DataFrame]:
+    daily = log.rows().where("user_id IS NOT NULL").groupBy("user_id", "day").agg(F.sum("hits").alias("hits"))
+    return MonthlyArrays(log, "user_hits_metric", StructField("user_id", StringType()), {"metric_array": "hits"}, DoubleType()), daily
+
+
+def _host_counts(log: DailyLog) -> tuple[MonthlyArrays, DataFrame]:
+    daily = log.rows().where("host IS NOT NULL").groupBy("host", "day").agg(F.sum("hits").alias("hits"), F.count_distinct("user_id").alias("visitors"))
+    return MonthlyArrays(log, "host_reduced", StructField("host", StringType()), {"hit_array": "hits", "unique_visitors": "visitors"}, LongType()), daily
+
+
+def _as_user_metric(arrays: DataFrame, month: dt.date) -> DataFrame:
+    return arrays.select("user_id", F.lit(month).alias("month_start"), F.lit("site_hits").alias("metric_name"), "metric_array")
+
+
+def load_user_hits_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """Load one day into the users' monthly hit arrays, and return the month."""
+    table, daily = _user_hits(daily_log(spark, root))
+    table.load(daily, [day])
+    return _as_user_metric(table.read(day.replace(day=1)), day.replace(day=1))
+
+
+def load_host_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """Load one day into the hosts' monthly arrays, and return the month."""
+    table, daily = _host_counts(daily_log(spark, root))
+    table.load(daily, [day])
+    return table.read(day.replace(day=1)).select(F.lit(day.replace(day=1)).alias("month_start"), "host", "hit_array", "unique_visitors")
 
 
 def user_hits_metric_array_step(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
-    """Per-user monthly array of daily hit counts (``site_hits``), loaded one day per run."""
-    ws = workspace(spark, root)
-    ev = logged_in_month_hits(spark, root, ["user_id"], month)
-    daily = ev.groupBy("user_id", F.col("event_date").alias("day")).agg(F.count(F.lit(1)).cast("double").alias("hits"))
-    table = load_monthly_arrays(
-        ws, "user_hits_metric", daily, ["user_id"], {"metric_array": "hits"}, "double",
-        month_days(month), extra={"metric_name": "site_hits"},
-    )
-    return table.where(F.col("month_start") == F.lit(month)).select("user_id", "month_start", "metric_name", "metric_array")
+    """Per-user monthly array of daily hit counts (``site_hits``), with every day that has arrived loaded."""
+    table, daily = _user_hits(daily_log(spark, root))
+    return _as_user_metric(table.bring_up_to_date(daily, month), month)
 
 
 def host_reduced_step(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
-    """Per-host monthly arrays of daily hits and distinct logged-in visitors."""
-    ws = workspace(spark, root)
-    ev = month_hits(spark, root, ["host", "user_id"], month).where(F.col("host").isNotNull())
-    daily = ev.groupBy("host", F.col("event_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("hits"), F.count_distinct("user_id").alias("visitors")
-    )
-    table = load_monthly_arrays(
-        ws, "host_reduced", daily, ["host"], {"hit_array": "hits", "unique_visitors": "visitors"}, "bigint",
-        month_days(month),
-    )
-    return table.where(F.col("month_start") == F.lit(month)).select("month_start", "host", "hit_array", "unique_visitors")
+    """Per-host monthly arrays of daily hits and distinct logged-in visitors, with every day that has arrived loaded."""
+    table, daily = _host_counts(daily_log(spark, root))
+    return table.bring_up_to_date(daily, month).select(F.lit(month).alias("month_start"), "host", "hit_array", "unique_visitors")
+
+
+def monthly_hits_day_reload(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 15)) -> DataFrame:
+    """The users' monthly hit arrays with ``day`` loaded again, without that day's automated traffic.
+
+    The corrected month is a table of its own; the published one, where the other days come from, stays as it is.
+    """
+    month, log = day.replace(day=1), daily_log(spark, root)
+    published, daily = _user_hits(log)
+    stored = published.bring_up_to_date(daily, month)
+    bots = web.bot_gap_flags(spark, root, month, day=day).where("is_bot").select("user_id")
+    corrected = MonthlyArrays(log, "user_hits_corrected", published.key, published.arrays, DoubleType())
+    corrected.load(daily.where(F.col("day") == F.lit(day)).join(bots, "user_id", "left_anti"), [day], stored)
+    return _as_user_metric(corrected.read(month), month)
 
 
 def metric_array_lengths(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:

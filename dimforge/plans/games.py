@@ -17,7 +17,7 @@ MEASURES = ["fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb", "
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+    return Workspace.for_inputs(spark, FAMILY, root, ["game_details", "games"])
 
 
 def game_detail_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -65,11 +65,12 @@ def game_details_fact_load(spark: SparkSession, root: str) -> DataFrame:
         # while a busy date is still split across tasks.
         laid = clustered(staged, ["dim_game_date"], ["dim_game_date", "dim_game_id"])
         ws.replace_partitions(laid, "fct_game_details", ["dim_game_date"])
+    ws.mark_done("fct_game_details", "all")
     return ws.read("fct_game_details", fact.schema)
 
 
 def player_not_with_team_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per player: fact rows, rows flagged not with team, and their share."""
     ws = workspace(spark, root)
-    fact = ws.read("fct_game_details", build_fact(spark, root).schema) if ws.exists("fct_game_details") else game_details_fact_load(spark, root)
+    fact = ws.read("fct_game_details", build_fact(spark, root).schema) if ws.completed("fct_game_details") else game_details_fact_load(spark, root)
     return facts.flag_rate(fact, ["dim_player_id"], "dim_not_with_team", "num_games", "bad_games", "bad_game_pct")

@@ -23,7 +23,7 @@ APPEARANCE_KEY = ["game_id", "team_id", "player_id"]
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+    return Workspace.for_inputs(spark, FAMILY, root, ["game_details", "games", "teams"])
 
 
 def appearances(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

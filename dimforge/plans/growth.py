@@ -9,58 +9,69 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.timeparse import month_bounds
 from dimforge.operators import growth as gr
+from dimforge.plans.activity import daily_log
 from dimforge.plans.webdata import DEFAULT_MONTH, logged_in_month_hits
-from dimforge.sources.storage import Workspace
+from dimforge.sources.arrivals import DailyLog, DailyTable
 
-FAMILY = "growth"
+
+def _month_end(month: dt.date) -> dt.date:
+    return month_bounds(month)[1] - dt.timedelta(days=1)
 
 
-def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
 
 
-def active_days(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
-    """Distinct (user, date) pairs of logged-in, readable hits inside ``month``."""
+def timeline_frame(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    """The timeline of one month's activity alone, straight from the hit log."""
     ev = logged_in_month_hits(spark, root, ["user_id"], month)
-    return ev.select("user_id", F.col("event_date").alias("active_date")).distinct()
+    return gr.growth_timeline(ev.select("user_id", F.col("event_date").alias("active_date")).distinct(), "user_id", "active_date", _month_end(month))
 
 
-def _month_end(month: dt.date) -> dt.date:
-    return month_bounds(month)[1] - dt.timedelta(days=1)
+def _active(log: DailyLog) -> DataFrame:
+    return log.rows().where("user_id IS NOT NULL").select("user_id", F.col("day").alias("active_date"))
 
 
-def timeline_frame(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
-    return gr.growth_timeline(active_days(spark, root, month), "user_id", "active_date", _month_end(month))
+def _table(log: DailyLog) -> DailyTable:
+    return DailyTable(log, "user_growth", "date", gr.growth_timeline(_active(log), "user_id", "active_date", log.since).schema)
+
+
+def _backfill(log: DailyLog, first: dt.date, last: dt.date) -> DailyTable:
+    """Build the days from ``first`` to ``last`` in one pass over all activity up to then."""
+    table = _table(log)
+    active = _active(log).where(F.col("active_date") <= F.lit(last)).distinct()
+    timeline = gr.growth_timeline(active, "user_id", "active_date", last).where(F.col("date") >= F.lit(first))
+    log.ws.replace_partitions(timeline, "user_growth", ["date"])
+    table.mark(_days(first, last))
+    return table
 
 
 def growth_accounting_timeline(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
     """Every user's daily and weekly state for every day of ``month``, written by date."""
-    ws = workspace(spark, root)
-    frame = timeline_frame(spark, root, month)
-    ws.replace_partitions(frame, "user_growth", ["date"])
-    return ws.read("user_growth", frame.schema).where(
-        (F.col("date") >= F.lit(month)) & (F.col("date") <= F.lit(_month_end(month)))
-    )
+    first, last = month.replace(day=1), _month_end(month)
+    return _backfill(daily_log(spark, root), first, last).read(first, last)
 
 
 def stored_timeline(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
-    ws = workspace(spark, root)
-    if not ws.exists("user_growth"):
-        return growth_accounting_timeline(spark, root, month)
-    return ws.read("user_growth", timeline_frame(spark, root, month).schema)
+    """The stored timeline of ``month``, built first as far as days are missing."""
+    log = daily_log(spark, root)
+    first, last = month.replace(day=1), _month_end(month)
+    missing = _table(log).missing(_days(first, last))
+    return (_backfill(log, missing[0], last) if missing else _table(log)).read(first, last)
 
 
 def growth_accounting_step(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 31)) -> DataFrame:
-    """Advance the stored growth table from ``day - 1`` by the users active on ``day``."""
-    ws = workspace(spark, root)
-    month = day.replace(day=1)
-    schema = timeline_frame(spark, root, month).schema
-    prev = stored_timeline(spark, root, month).where(F.col("date") == F.lit(day - dt.timedelta(days=1)))
-    today = active_days(spark, root, month).where(F.col("active_date") == F.lit(day))
-    out = gr.growth_step(prev, today, "user_id", day)
-    with ws.staged(out, f"user_growth-{day}") as staged:
-        ws.replace_partitions(staged, "user_growth", ["date"])
-    return ws.read_partition("user_growth", "date", day, schema)
+    """Advance the stored growth table from ``day - 1`` by the users active on ``day``.
+
+    If the day before is missing, it is built first, with all days before it that are.
+    """
+    log = daily_log(spark, root)
+    table, before = _table(log), day - dt.timedelta(days=1)
+    missing = table.missing(_days(log.since, before))
+    if missing:
+        _backfill(log, missing[0], before)
+    table.write_day(gr.growth_step(table.day(before), _active(log).where(F.col("active_date") == F.lit(day)), "user_id", day), day)
+    return table.day(day)
 
 
 def cohort_size(spark: SparkSession, root: str, cohort: dt.date = dt.date(2023, 1, 1)) -> DataFrame:

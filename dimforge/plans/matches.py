@@ -18,7 +18,7 @@ BUCKETS = 16
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+    return Workspace.for_inputs(spark, FAMILY, root, ["matches", "match_details"])
 
 
 def write_bucketed(spark: SparkSession, root: str, buckets: int = BUCKETS) -> tuple[str, str]:

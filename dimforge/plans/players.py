@@ -26,7 +26,7 @@ TRACKED = ["scoring_class", "is_active"]
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+    return Workspace.for_inputs(spark, FAMILY, root, ["player_seasons"])
 
 
 def player_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -65,13 +65,14 @@ def player_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     rows = player_rows(spark, root)
     snap = _backfill(rows, rows.agg(F.max("season")).scalar())
     ws.replace_partitions(snap, "player_snapshots", ["current_season"])
+    ws.mark_done("player_snapshots", "all")
     return ws.read("player_snapshots", snap.schema)
 
 
 def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The stored snapshots, built once per workspace."""
     ws = workspace(spark, root)
-    if not ws.exists("player_snapshots"):
+    if not ws.completed("player_snapshots"):
         return player_snapshot_backfill(spark, root)
     return ws.read("player_snapshots", snapshot_schema(spark, root))
 

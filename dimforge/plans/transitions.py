@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators import transitions
+from dimforge.plans import experiments
 from dimforge.plans.webdata import logged_in_month_hits
 
 MANY_USERS = 100
@@ -46,3 +47,29 @@ def transition_time_percentiles(spark: SparkSession, root: str, more_than: int =
     sketched = transitions.shared_transitions(common_fastest(spark, root, more_than), more_than, F.kll_sketch_agg_bigint("fastest_us", F.lit(sketch_size)).alias("times"))
     at = lambda q: F.kll_sketch_get_quantile_bigint("times", F.lit(q)) / _SECOND
     return sketched.select(F.col("from_page").alias("from_url"), F.col("to_page").alias("to_url"), "num_users", at(0.1).alias("p10"), at(0.5).alias("p50"), at(0.9).alias("p90"))
+
+
+def lift_by_pair(values: DataFrame, keys: list[str], value: str, z: float = experiments.Z95) -> DataFrame:
+    """Difference in mean ``value`` of each treatment group from control, for every combination of ``keys`` at once.
+
+    ``values`` has ``group_name`` and ``is_control``.  Groups and keys with fewer than two values on either side are left out.
+    """
+    stats = values.groupBy(*keys, "group_name", "is_control").agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var")).where("n > 1")
+    control = stats.where("is_control").select(*keys, F.col("n").alias("control_n_users"), F.col("mean").alias("control_mean_seconds"), F.col("var").alias("control_var"))
+    both = stats.where("NOT is_control").join(control, keys)
+    diff = F.col("mean") - F.col("control_mean_seconds")
+    margin = z * F.sqrt(F.col("var") / F.col("n") + F.col("control_var") / F.col("control_n_users"))
+    return both.select(
+        *keys, "group_name", F.col("n").alias("n_users"), F.col("mean").alias("mean_seconds"), "control_n_users", "control_mean_seconds",
+        diff.alias("diff_seconds"), (diff - margin).alias("ci_low"), (diff + margin).alias("ci_high"), (F.abs(diff) > margin).alias("is_significant"),
+    )
+
+
+def experiment_transition_lift(spark: SparkSession, root: str, experiment: str = "cta_button", more_than: int = MANY_USERS) -> DataFrame:
+    """Whether a design under test changes how fast users get from page to page, against the control group."""
+    fastest = common_fastest(spark, root, more_than).withColumnsRenamed({"from_page": "from_url", "to_page": "to_url", "user": "user_id"})
+    common = fastest.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than).select("from_url", "to_url")
+    entered = experiments.experiment_assign(spark, root).where((F.col("experiment_name") == experiment) & F.col("group_name").isNotNull()).select("user_id", "group_name")
+    roles = experiments.groups(spark, root).where(F.col("experiment_name") == experiment).select("group_name", "is_control")
+    values = fastest.join(common, ["from_url", "to_url"]).join(entered, "user_id").join(roles, "group_name").withColumn("seconds", F.col("fastest_us") / _SECOND)
+    return lift_by_pair(values, ["from_url", "to_url"], "seconds")

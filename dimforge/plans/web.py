@@ -20,7 +20,7 @@ FAMILY = "web"
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+    return Workspace.for_inputs(spark, FAMILY, root, ["web_events", "devices"])
 
 
 def referrer_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -103,9 +103,11 @@ def web_traffic_cube(spark: SparkSession, root: str) -> DataFrame:
     return _traffic_levels(spark, root, web.cube_levels(DIMS, ["channel", "browser", "os"]))
 
 
-def bot_gap_flags(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH, max_gap_ms: int = 500) -> DataFrame:
-    """User-days whose consecutive distinct hit times come less than ``max_gap_ms`` apart."""
+def bot_gap_flags(spark: SparkSession, root: str, month: dt.date = DEFAULT_MONTH, max_gap_ms: int = 500, day: dt.date | None = None) -> DataFrame:
+    """User-days of ``month``, or of one ``day``, whose consecutive distinct hit times come less than ``max_gap_ms`` apart."""
     ev = logged_in_month_hits(spark, root, ["user_id"], month)
+    if day is not None:
+        ev = ev.where(F.col("event_date") == F.lit(day))
     gaps = web.min_consecutive_gap(ev, ["user_id", "event_date"], "event_ts")
     min_ms = F.floor(F.col("min_gap_us") / 1000).cast("bigint")
     return gaps.select("user_id", "event_date", "event_count", min_ms.alias("min_gap_ms"), (min_ms < max_gap_ms).alias("is_bot"))
@@ -171,8 +173,9 @@ def user_device_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per (user, device, day): hits and hosts, staged once as a table for the device lists."""
     ws = workspace(spark, root)
     frame = user_device_activity_frame(spark, root)
-    if not ws.exists("user_device_activity"):
+    if not ws.completed("user_device_activity"):
         ws.overwrite(frame, "user_device_activity")
+        ws.mark_done("user_device_activity", "all")
     return ws.read("user_device_activity", frame.schema)
 
 

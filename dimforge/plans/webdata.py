@@ -20,10 +20,14 @@ DEFAULT_MONTH = dt.date(2023, 1, 1)
 
 def hits(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Web events with a readable time: ``columns`` plus ``event_ts`` and ``event_date``."""
-    raw = read_table(spark, root, "web_events", sorted(set(columns) | {"event_time"}))
-    ts = parse_event_time("event_time")
+    return readable_hits(read_table(spark, root, "web_events"), columns)
+
+
+def readable_hits(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``raw`` with a readable time: ``columns`` plus ``event_ts`` and ``event_date``."""
     return (
-        raw.withColumn("event_ts", ts)
+        raw.select(*columns, "event_time")
+        .withColumn("event_ts", parse_event_time("event_time"))
         .where(F.col("event_ts").isNotNull())
         .withColumn("event_date", F.to_date("event_ts"))
         .select(*columns, "event_ts", "event_date")

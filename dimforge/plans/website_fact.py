@@ -31,7 +31,7 @@ REQUIRED = ["logged_out_user_id", "dim_hostname", "dim_action_type", "event_time
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root)
+    return Workspace.for_inputs(spark, FAMILY, root, ["web_events", "devices", "ip_ranges"])
 
 
 def action_type(url: Column) -> Column:
@@ -92,12 +92,13 @@ def website_events_fact_load(spark: SparkSession, root: str) -> DataFrame:
     staged = ws.read("fct_website_events_staging", fact.schema)
     passing = partition_checks(staged).where("passed").select("ds")
     ws.replace_partitions(staged.join(passing, "ds", "left_semi"), "fct_website_events", ["ds"])
+    ws.mark_done("fct_website_events_staging", "all")
     return staged
 
 
 def stored_fact(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
-    if not ws.exists("fct_website_events_staging"):
+    if not ws.completed("fct_website_events_staging"):
         return website_events_fact_load(spark, root)
     return ws.read("fct_website_events_staging", fact_frame(spark, root)[0].schema)
 

@@ -18,12 +18,16 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache, reduce
+from importlib import resources
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimforge.sources.tables import table_path
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -43,19 +47,31 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def input_state(spark: SparkSession, inputs: str) -> str:
-    """A short text that changes when a Parquet file under ``inputs`` is added, removed or rewritten."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(inputs)
-        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))  # contents are not read
-    )
-    row = files.agg(F.count("h"), F.bit_xor("h")).first()
+def input_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``length`` and ``modified`` of every Parquet file under ``folder``; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(folder)
+    return files.select("path", "length", F.col("modificationTime").alias("modified"))
+
+
+def input_state(spark: SparkSession, inputs: list[str]) -> str:
+    """A short text that changes when a Parquet file under one of ``inputs`` is added, removed or rewritten."""
+    files = reduce(DataFrame.union, [input_files(spark, folder) for folder in inputs])
+    row = files.select(F.xxhash64("path", "length", "modified").alias("h")).agg(F.count("h"), F.bit_xor("h")).first()
     return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
 
 
+@cache
+def code_version() -> str:
+    """A digest of this package's source, so that results of other versions are never reused."""
+    package = resources.files(__package__.partition(".")[0])
+    digest = hashlib.sha1()
+    for part in ("functions", "operators", "plans", "sources"):
+        for entry in sorted(package.joinpath(part).iterdir(), key=lambda e: e.name):
+            if entry.name.endswith(".py"):
+                digest.update(entry.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 class Workspace:
     """A folder of named state tables for one job family over one input."""
 
@@ -64,17 +80,28 @@ class Workspace:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, family: str, inputs: str, follows: bool = False) -> "Workspace":
-        """Workspace of ``family`` over the input folder ``inputs``.
+    def for_inputs(cls, spark: SparkSession, family: str, inputs: str, tables: list[str]) -> "Workspace":
+        """Workspace of ``family`` over the ``tables`` it reads in the folder ``inputs``.
 
-        Its path depends on the family and the input files alone.  A job that needs another's table
-        (a bitmap needs the date lists) reads it instead of rebuilding it, a job stopped midway goes
-        on in a new process, and changed input starts a new workspace.  With ``follows``, the workspace
-        stays the same while files are added: streams keep track of the files that they have read.
+        Its path depends on the family, on the files of these tables and on this package's code.  A job that
+        needs another's table reads it instead of rebuilding it, and changed input or code starts anew.
         """
-        key = hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:12]
-        state = "stream" if follows else input_state(spark, inputs)
-        return cls(spark, f"{checkpoint_root(spark)}/dimforge/{family}-{key}/{state}")
+        state = input_state(spark, [table_path(inputs, t) for t in tables])
+        return cls(spark, f"{cls._home(spark, family, inputs)}/{code_version()}-{state}")
+
+    @classmethod
+    def lasting(cls, spark: SparkSession, family: str, inputs: str) -> "Workspace":
+        """Workspace that stays while files are added: its jobs keep track of the files they have read."""
+        return cls(spark, f"{cls._home(spark, family, inputs)}/{code_version()}")
+
+    @classmethod
+    def for_stream(cls, spark: SparkSession, family: str, inputs: str) -> "Workspace":
+        """Workspace of streams, whose checkpoints outlast changes of the code."""
+        return cls(spark, f"{cls._home(spark, family, inputs)}/stream")
+
+    @staticmethod
+    def _home(spark: SparkSession, family: str, inputs: str) -> str:
+        return f"{checkpoint_root(spark)}/dimforge/{family}-{hashlib.sha1(inputs.rstrip('/').encode()).hexdigest()[:12]}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -154,6 +181,10 @@ class Workspace:
     def done_steps(self, name: str) -> list[str]:
         return self.partition_values(f"{name}__progress", "done")
 
+    def completed(self, name: str) -> bool:
+        """Whether table ``name`` was written to the end."""
+        return "all" in self.done_steps(name)
+
     # -- sequential folds ----------------------------------------------------
     def run_steps(self, name: str, steps: list, build, partition_col: str) -> None:
         """Run ``build(step)`` for each step in order, storing each as a partition.
@@ -181,7 +212,8 @@ class Workspace:
         df.drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
 
     def ensure_partition(self, name: str, column: str, value, build, schema: StructType) -> DataFrame:
-        """Read partition ``value`` of table ``name``, building and storing it first if absent."""
-        if str(value) not in self.partition_values(name, column):
+        """Read partition ``value`` of table ``name``, building and storing it first unless that was completed."""
+        if str(value) not in self.done_steps(name):
             self.replace_partitions(build(), name, [column])
+            self.mark_done(name, str(value))
         return self.read_partition(name, column, value, schema)

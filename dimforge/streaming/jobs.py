@@ -19,7 +19,7 @@ DEDUP_KEY = ["game_id", "team_id", "player_id"]
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    return Workspace.for_inputs(spark, FAMILY, root, follows=True)
+    return Workspace.for_stream(spark, FAMILY, root)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

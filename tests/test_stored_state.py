@@ -1,4 +1,4 @@
-"""Stored job state: months that go on, changed input, and resuming in another process."""
+"""Stored job state: daily loads, changed files, months that go on, and resuming in another process."""
 
 import datetime as dt
 import subprocess
@@ -8,12 +8,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.plans import activity, experiments
-from dimforge.sources.storage import Workspace, checkpoint_root
+from dimforge.plans import activity, experiments, growth
+from dimforge.sources.storage import checkpoint_root
 
+JAN, FEB = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
 
-def write_hits(spark, root, rows):
-    spark.createDataFrame(rows, "user_id string, event_time string").write.mode("overwrite").parquet(f"{root}/web_events.parquet")
+
+def write_hits(spark, root, rows, mode="append"):
+    rows = [(user, f"{time}.000000", "host", 1) for user, time in rows]
+    spark.createDataFrame(rows, "user_id string, event_time string, host string, device_id long").coalesce(1).write.mode(mode).parquet(f"{root}/web_events.parquet")
 
 
 @pytest.fixture
@@ -25,36 +28,84 @@ def lists(df, day):
     return {r.user_id: len(r.dates_active) for r in df.where(F.col("snapshot_date") == F.lit(day)).collect()}
 
 
-def test_date_lists_go_on_into_the_next_month_and_follow_changed_input(spark, folder):
-    rows = [("a", "2023-01-30 10:00:00.000000"), ("a", "2023-02-01 10:00:00.000000"), ("b", "2023-02-02 10:00:00.000000")]
-    write_hits(spark, folder, rows)
-    activity.user_datelist_month(spark, folder, dt.date(2023, 1, 1)).count()
-    february = activity.user_datelist_month(spark, folder, dt.date(2023, 2, 1))
-    assert lists(february, dt.date(2023, 2, 2)) == {"a": 2, "b": 1}
-    write_hits(spark, folder, [*rows, ("c", "2023-01-31 10:00:00.000000")])
-    assert lists(activity.user_datelist_month(spark, folder, dt.date(2023, 1, 1)), dt.date(2023, 1, 31)) == {"a": 1, "c": 1}
+def files_of(spark, root, table):
+    ws = activity.daily_log(spark, root).ws
+    return set(spark.read.parquet(ws.path(table)).inputFiles())
+
+
+def test_a_new_months_file_keeps_earlier_users_and_runs_only_new_days(spark, folder):
+    write_hits(spark, folder, [("a", "2023-01-30 10:00:00"), ("old", "1970-01-01 00:00:00")])
+    activity.user_datelist_month(spark, folder, JAN).count()
+    growth.growth_accounting_timeline(spark, folder, JAN).count()
+    before = files_of(spark, folder, "user_datelists")
+    write_hits(spark, folder, [("b", "2023-02-01 10:00:00")])
+    assert lists(activity.user_datelist_step(spark, folder, FEB), FEB) == {"a": 1, "b": 1}
+    stepped = {r.user_id: r.daily_active_state for r in growth.growth_accounting_step(spark, folder, FEB).collect()}
+    assert set(stepped) == {"a", "b"}
+    after = files_of(spark, folder, "user_datelists")
+    assert before < after and all("snapshot_date=2023-02-01" in f for f in after - before)
+    # A day whose predecessor was never stored gets it built first.
+    assert {r.user_id for r in growth.growth_accounting_step(spark, folder, dt.date(2023, 2, 3)).collect()} == {"a", "b"}
+
+
+def test_a_late_file_repeats_the_steps_from_its_day_on(spark, folder):
+    last = dt.date(2023, 1, 5)
+    built = lambda: lists(activity.user_datelists(spark, folder, last).day(last), last)
+    write_hits(spark, folder, [("a", "2023-01-02 10:00:00"), ("a", "2023-01-05 10:00:00")])
+    assert built() == {"a": 2}
+    before = files_of(spark, folder, "user_datelists")
+    write_hits(spark, folder, [("c", "2023-01-04 10:00:00")])
+    assert built() == {"a": 2, "c": 1}
+    kept = {f.rsplit("/", 2)[-2] for f in before & files_of(spark, folder, "user_datelists")}
+    assert kept == {"snapshot_date=2023-01-02", "snapshot_date=2023-01-03"} | (kept & {"snapshot_date=2023-01-01"})
+    write_hits(spark, folder, [("d", "2023-01-05 10:00:00")], "overwrite")
+    assert built() == {"d": 1}
+
+
+def slots(df):
+    return {r.user_id: {k + 1: v for k, v in enumerate(r.metric_array) if v} for r in df.collect()}
+
+
+def test_monthly_arrays_load_single_days_in_any_order(spark, folder):
+    write_hits(spark, folder, [("a", "2023-01-03 10:00:00"), ("a", "2023-01-03 11:00:00"), ("b", "2023-01-01 10:00:00")])
+    load = lambda day: slots(activity.load_user_hits_day(spark, folder, dt.date(2023, 1, day)))
+    assert load(3) == {"a": {3: 2.0}}
+    assert load(1) == load(3) == {"a": {3: 2.0}, "b": {1: 1.0}}
+    write_hits(spark, folder, [("b", "2023-01-01 12:00:00"), ("c", "2023-01-31 12:00:00")])
+    hosts = activity.load_host_day(spark, folder, dt.date(2023, 1, 1)).first()
+    assert hosts.hit_array[0] == 2 and hosts.unique_visitors[0] == 1 and sum(hosts.hit_array) == 2
+    assert slots(activity.user_hits_metric_array_step(spark, folder)) == {"a": {3: 2.0}, "b": {1: 2.0}, "c": {31: 1.0}}
+    # Rewritten without the hits of the first: the day is empty now, and its users keep their rows.
+    write_hits(spark, folder, [("a", "2023-01-03 10:00:00")], "overwrite")
+    assert load(1) == {"a": {3: 2.0}, "b": {}, "c": {31: 1.0}}
+
+
+def test_a_day_is_reloaded_without_its_automated_traffic(spark, folder):
+    """Invented hits: one user hits five times a second on the 15th, another comes once."""
+    burst = [("bot", f"2023-01-15 10:00:00.{k}") for k in range(5)]
+    rows = [(u, t if "." in t else f"{t}.0", "host", 1) for u, t in [*burst, ("bot", "2023-01-16 10:00:00"), ("a", "2023-01-15 10:00:00"), ("only", "2023-01-15 11:00:00.1"), ("only", "2023-01-15 11:00:00.2")]]
+    spark.createDataFrame(rows, "user_id string, event_time string, host string, device_id long").write.parquet(f"{folder}/web_events.parquet")
+    for _ in range(2):
+        assert slots(activity.monthly_hits_day_reload(spark, folder)) == {"bot": {16: 1.0}, "a": {15: 1.0}, "only": {}}
+    assert slots(activity.user_hits_metric_array_step(spark, folder))["bot"] == {15: 5.0, 16: 1.0}
 
 
 def test_a_stopped_fold_resumes_in_another_process(spark, folder):
-    write_hits(spark, folder, [("a", "2023-01-01 10:00:00.000000"), ("a", "2023-01-03 10:00:00.000000")])
+    write_hits(spark, folder, [("a", "2023-01-01 10:00:00"), ("a", "2023-01-03 10:00:00")])
     program = f"""
 import datetime as dt
 from pyspark.sql import SparkSession
 from dimforge.plans import activity
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.session.timeZone", "UTC")
-         .config("spark.sql.shuffle.partitions", "2").getOrCreate())
-import dimforge.sources.storage as storage
-storage.checkpoint_root = lambda spark: {checkpoint_root(spark)!r}
-ws = activity.workspace(spark, {folder!r})
-activity.build_datelists(ws, "user_datelists", activity.user_activity(spark, {folder!r}), ["user_id"], activity.month_days(dt.date(2023, 1, 1))[:3])
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", {checkpoint_root(spark)!r}).getOrCreate())
+activity.user_datelists(spark, {folder!r}, dt.date(2023, 1, 3))
 """
     subprocess.run([sys.executable, "-c", program], check=True, timeout=180)
-    ws = Workspace.for_inputs(spark, activity.FAMILY, folder)
-    files = set(spark.read.parquet(ws.path("user_datelists")).inputFiles())
-    assert ws.partition_values("user_datelists", "snapshot_date") == ["2023-01-01", "2023-01-02", "2023-01-03"]
-    month = activity.user_datelist_month(spark, folder)
-    assert lists(month, dt.date(2023, 1, 31)) == {"a": 2}
-    assert files <= set(spark.read.parquet(ws.path("user_datelists")).inputFiles())
+    files = files_of(spark, folder, "user_datelists")
+    assert any("=2023-01-03" in f for f in files) and not any("=2023-01-04" in f for f in files)
+    last = dt.date(2023, 1, 5)
+    assert lists(activity.user_datelists(spark, folder, last).day(last), last) == {"a": 2}
+    assert files <= files_of(spark, folder, "user_datelists")
 
 
 def test_mean_active_days_count_the_week_before_the_month(spark, folder):
