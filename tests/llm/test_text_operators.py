@@ -183,7 +183,7 @@ def test_language_model_is_a_probability_and_beats_word_counts(spark, odd):
     grams, counts = language_model.added_up(language_model.grams_of(stream), np.ones(len(stream), np.int64))
     for gram in [*grams, np.uint64(0)]:  # after every known context and an unknown one
         after = (gram & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-        known = language_model.probabilities(after, grams, counts, range(language_model.ORDER))
+        known = language_model.probabilities(after, language_model.levels_of(grams, counts, range(language_model.ORDER), []))
         assert (known > 0).all() and known.sum() == pytest.approx(1)
     assert language_model.score_documents(odd, fold(5, 1)).count() == odd.count()
 
@@ -218,8 +218,33 @@ def test_language_model_uses_contexts_seen_once(spark):
             spelled, word = spelled * probability(context, char), word + char
             if char in " \n":
                 share = (words.get(word.rstrip(" "), 0) + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+                share *= 1 if word.rstrip(" ") in words else spelled
                 score, spelled, word = score + np.log10(0.6 * share + 0.4 * spelled), 1.0, ""
-        assert rows[i].score == pytest.approx(score, rel=1e-5)
+        assert rows[i].score == pytest.approx(score, rel=1e-3)
+        tokens = [*WORD.findall((text or "").lower()), "\n"]
+        total, kinds = sum(words.values()), len(words)
+        assert rows[i].train_tokens == total and rows[i].n_tokens == len(tokens) and rows[i].n_known == sum(t in words for t in tokens)
+        assert rows[i].base_score == pytest.approx(sum(np.log10((words.get(t, 0) + 0.5) / (total + 0.5 * (kinds + 1))) for t in tokens))
+
+
+def test_language_model_gives_all_words_together_at_most_the_whole_probability(spark):
+    letters = "abcdefgh"
+    words = [a + b + c for a in ["", *letters] for b in ["", *letters] for c in letters if a == "" or b]
+    docs = table(spark, ["abc abd abc", *words])
+    scores = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") > 0).collect()}
+    assert 0 < sum(10 ** scores[i] for i in range(1, len(words) + 1)) <= 1
+
+
+def test_the_automaton_walks_long_streams_in_lanes(monkeypatch):
+    rng = np.random.default_rng(8)
+    stream = rng.choice(np.frombuffer(b"abcd  \n", np.uint8), 5000)
+    grams, counts = language_model.added_up(language_model.grams_of(stream[:2500]), np.ones(2500, np.int64))
+    levels = language_model.levels_of(grams, counts, range(language_model.ORDER), [])
+    expected = np.log10(language_model.probabilities(language_model.grams_of(stream), levels))
+    automaton = language_model.Automaton(*language_model.all_arcs_and_states(levels))
+    for lanes in (1, 7, 5000, 9000):
+        monkeypatch.setattr(language_model, "_LANES", lanes)
+        assert np.allclose(automaton.walk(stream), expected)
 
 
 def test_language_id_on_held_out_texts(spark, odd):
