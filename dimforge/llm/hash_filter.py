@@ -18,8 +18,7 @@ from dimforge.llm.compact import spread, squeeze
 from dimforge.llm.scratch import stored
 
 BITS = 26
-_COUNTED_BITS = 32
-_FLUSH = 1 << 22
+_FLUSH = 1 << 21
 _FETCHES = 8
 
 
@@ -40,26 +39,52 @@ def bits_for(texts: DataFrame) -> int:
 
 
 def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], least: int, bits: int = BITS) -> np.ndarray:
-    """Bitmap of the hashes that ``hashes_of`` yields at least ``least`` times over all rows.
+    """Bitmap of the hashes that ``hashes_of`` yields at least ``least`` times over all rows."""
+    return _counted(rows, hashes_of, least, bits, False)
 
-    Hashes are counted exactly up to collisions of their first 32 bits.  Every task sends each
-    range of hashes as one sorted, compressed list, at one to two bytes a hash.
+
+def shared_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], bits: int = BITS) -> np.ndarray:
+    """Bitmap of the hashes that ``hashes_of`` yields with two or more different owners (a second hash for each)."""
+    return _counted(rows, hashes_of, 2, bits, True)
+
+
+def _counted(rows: DataFrame, hashes_of: Callable, least: int, bits: int, owned: bool) -> np.ndarray:
+    """Count hashes by range, exactly up to collisions of the bits that name the range and the 32 bits after them.
+
+    There are more ranges the more tasks there are, so collisions stay rare as the data grow.  Every task sends each
+    range as one sorted, compressed list, and no value more often than it takes to be counted.
     """
     parts = sections(rows.sparkSession)
+    shift, low = np.uint64(parts), np.uint64(0xFFFFFFFF)
+
+    def needed(entries: np.ndarray) -> np.ndarray:
+        """Sorted entries, each once if it has an owner, else at most ``least`` times."""
+        keep = np.ones(len(entries), bool)
+        step = 1 if owned else least
+        keep[step:] = entries[step:] != entries[:-step]
+        return entries[keep]
 
     def send(batches) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush():
-            values = np.sort(np.concatenate(held) if held else np.zeros(0, np.uint32))
-            edges = np.searchsorted(values, np.arange((1 << parts) + 1, dtype=np.uint64) << np.uint64(_COUNTED_BITS - parts))
-            full = np.flatnonzero(np.diff(edges))
-            return pa.record_batch([pa.array(full, pa.int32()), pa.array([squeeze(np.diff(values[edges[k] : edges[k + 1]], prepend=np.uint32(0)).astype("<u4")) for k in full], pa.binary())], names=["section", "data"])
+            hashes = np.concatenate([h for h, _ in held])
+            section = (hashes >> np.uint64(64 - parts)).astype(np.int32)
+            entries = (hashes << shift) & ~low
+            if owned:
+                entries |= np.concatenate([o for _, o in held]) & low
+            order = np.argsort(section, kind="stable")
+            ends = np.cumsum(np.bincount(section, minlength=1 << parts))
+            full = np.flatnonzero(np.diff(ends, prepend=0))
+            lists = [needed(np.sort(entries[order[(ends[k - 1] if k else 0) : ends[k]]])) for k in full.tolist()]
+            steps = [squeeze(np.diff(x >> np.uint64(32), prepend=np.uint64(0)).astype("<u4")) for x in lists]
+            owners = [squeeze((x & low).astype("<u4")) for x in lists] if owned else [None] * len(lists)
+            return pa.record_batch([pa.array(full, pa.int32()), pa.array(steps, pa.binary()), pa.array(owners, pa.binary())], names=["section", "steps", "owners"])
 
         for batch in batches:
-            for values in hashes_of(batch):
-                held.append((values >> np.uint64(32)).astype(np.uint32))
-                size += len(values)
+            for found in hashes_of(batch):
+                held.append(found if owned else (found, None))
+                size += len(held[-1][0])
                 if size >= _FLUSH:
                     yield flush()
                     held, size = [], 0
@@ -67,14 +92,17 @@ def frequent_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.nd
             yield flush()
 
     def count(table: pa.Table) -> pa.Table:
-        values = np.sort(np.concatenate([np.cumsum(spread(d), dtype=np.uint32) for d in table["data"].to_pylist()]))
+        entries = np.concatenate([np.cumsum(spread(d), dtype=np.uint64) for d in table["steps"].to_pylist()]) << np.uint64(32)
+        if owned:
+            entries |= np.concatenate([spread(d) for d in table["owners"].to_pylist()]).astype(np.uint64)
+        values = needed(np.sort(entries)) >> np.uint64(32)
         # A value that occurs often enough equals the one ``least - 1`` places on.
         often = values[: len(values) - least + 1][values[: len(values) - least + 1] == values[least - 1 :]] if len(values) >= least else values[:0]
         flags = np.zeros(1 << (bits - parts), np.uint8)
-        flags[(often >> np.uint32(_COUNTED_BITS - bits)) & np.uint32(len(flags) - 1)] = 1
+        flags[often >> np.uint64(32 - bits + parts)] = 1
         return pa.table({"section": table["section"][:1].cast(pa.int32()), "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
-    counted = rows.mapInArrow(send, "section int, data binary").groupBy("section").applyInArrow(count, "section int, bits binary")
+    counted = rows.mapInArrow(send, "section int, steps binary, owners binary").groupBy("section").applyInArrow(count, "section int, bits binary")
     bitmap = np.zeros(1 << (bits - 3), np.uint8)
     width = len(bitmap) >> parts
     # The rows are together as large as the bitmap.  Stored first, they arrive in a few jobs, not one for each partition.

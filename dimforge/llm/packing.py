@@ -27,7 +27,7 @@ from dimforge.llm.scratch import stored
 from dimforge.llm.words import slices
 
 GRAIN = 16
-_CACHED = 1 << 20
+_CACHED = 1 << 19
 _ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
 _JOINED = 256
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"

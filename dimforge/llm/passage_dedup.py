@@ -3,10 +3,10 @@
 1. Texts are read as paragraphs in two ways: as whole lines, and as lines cut where the hash of two
    words is the smallest among its neighbours.  Such cuts depend on nearby words only, so a passage pasted
    into another line still falls into the same paragraphs; whole lines show copies with edited words.
-2. Each paragraph gets a few MinHash bands.  Band values seen more than once pass a fixed-size
-   bitmap; runs of other paragraphs, and runs too short to matter, go no further.
-3. Equal paragraphs count as one.  Those that collide in a band are gathered and compared exactly
-   (Jaccard similarity of their word n-grams), and linked ones form a component.
+2. Each paragraph gets a key and a few MinHash bands.  Keys that several documents have, and band values that
+   different paragraphs have, pass a fixed-size bitmap; runs of other paragraphs, and runs too short to matter, go no further.
+3. Equal paragraphs match by their key alone.  Different ones that collide in a band are gathered, one of each kind, and compared
+   exactly (Jaccard similarity of their word n-grams), and linked ones form a component.
 4. The document with the smallest id keeps a component's text.  In every other document, runs of
    repeated paragraphs of both kinds that are long enough are passages to remove.
 """
@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from dimforge.llm.hash_filter import bits_for, frequent_hashes, maybe_in
-from dimforge.llm.scratch import stored
+from dimforge.llm.hash_filter import bits_for, maybe_in, shared_hashes
+from dimforge.llm.scratch import dropped, stored
 from dimforge.llm.similarity_join import spanning_links_by_group
 from dimforge.llm.words import Words, mix, slices, words_of
 from dimforge.operators.components import connected_components
@@ -112,22 +112,32 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     bands = bands_for(percent)
-    repeated = frequent_hashes(texts.select("text"), lambda batch: (np.concatenate(p.bands) for part in slices(batch) for p in _both(part, size, bands)), 2, bits_for(texts))
+
+    def owned(batch):
+        """Keys belong to documents, bands to paragraphs."""
+        for part in slices(batch):
+            doc = mix(part.column("doc_id").to_numpy().astype(np.uint64))
+            for p in _both(part, size, bands):
+                key = p.key.view(np.uint64)
+                yield np.concatenate([mix(key), *p.bands]), np.concatenate([doc[p.doc], *[key] * bands])
+
+    repeated = shared_hashes(texts, owned, bits_for(texts))
     shipped = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def select(batches):
         sent: set[int] = set()
         for batch in batches:
             for part, p in ((part, p) for part in slices(batch) for p in _both(part, size, bands)):
-                may = np.zeros(len(p.doc), bool)
+                near = np.zeros(len(p.doc), bool)
                 for band in p.bands:
-                    may |= maybe_in(shipped.value, band)
-                at = np.flatnonzero(_runs(p.doc, may, p.words, min_words))
+                    near |= maybe_in(shipped.value, band)
+                equal = maybe_in(shipped.value, mix(p.key.view(np.uint64)))
+                at = np.flatnonzero(_runs(p.doc, near | equal, p.words, min_words))
                 if not len(at):
                     continue
                 sets = [None] * len(at)
                 for k, (i, key) in enumerate(zip(at.tolist(), p.key[at].tolist())):
-                    if key not in sent:
+                    if near[i] and key not in sent:
                         sent.add(key)
                         sets[k] = p.value[p.first[i] : p.first[i + 1]].tobytes()
                 if len(sent) > _FLUSH:
@@ -149,6 +159,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
 
     named = found.select("doc_id", "number", "start", "end", "words", "key").join(alike, F.col("key") == F.col("node"), "left")
     named = stored(named.select("doc_id", "number", "start", "end", "words", F.coalesce("lowest", "key").alias("kind")), "named")
+    dropped(found, kinds)
     # Counting documents after removing repeats within them is exact, and no task gathers a common paragraph's rows.
     owners = named.select("kind", "doc_id").distinct().groupBy("kind").agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("n_docs")).where("n_docs > 1")
     later = named.join(owners, "kind").where("doc_id > first_doc_id")

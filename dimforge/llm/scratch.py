@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from dimforge.sources.storage import checkpoint_root
+from dimforge.sources.storage import checkpoint_root, delete_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,3 +18,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned in this run, once nothing reads them any more."""
+    for df in tables:
+        for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+            delete_folder(df.sparkSession, folder)
