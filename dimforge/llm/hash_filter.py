@@ -51,11 +51,11 @@ def shared_hashes(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], tuple[n
 def _counted(rows: DataFrame, hashes_of: Callable, least: int, bits: int, owned: bool) -> np.ndarray:
     """Count hashes by range, exactly up to collisions of the bits that name the range and the 32 bits after them.
 
-    There are more ranges the more tasks there are, so collisions stay rare as the data grow.  Every task sends each
+    Owners are told apart by 16 bits, so one value in 65,536 with just two owners is missed.  There are more ranges the more tasks there are, so collisions stay rare as the data grow.  Every task sends each
     range as one sorted, compressed list, and no value more often than it takes to be counted.
     """
     parts = sections(rows.sparkSession)
-    shift, low = np.uint64(parts), np.uint64(0xFFFFFFFF)
+    shift, low, owner = np.uint64(parts), np.uint64(0xFFFFFFFF), np.uint64(0xFFFF)
 
     def needed(entries: np.ndarray) -> np.ndarray:
         """Sorted entries, each once if it has an owner, else at most ``least`` times."""
@@ -72,7 +72,7 @@ def _counted(rows: DataFrame, hashes_of: Callable, least: int, bits: int, owned:
             section = (hashes >> np.uint64(64 - parts)).astype(np.int32)
             entries = (hashes << shift) & ~low
             if owned:
-                entries |= np.concatenate([o for _, o in held]) & low
+                entries |= np.concatenate([o for _, o in held]) & owner
             order = np.argsort(section, kind="stable")
             ends = np.cumsum(np.bincount(section, minlength=1 << parts))
             full = np.flatnonzero(np.diff(ends, prepend=0))

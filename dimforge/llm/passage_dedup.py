@@ -3,8 +3,9 @@
 1. Texts are read as paragraphs in two ways: as whole lines, and as lines cut where the hash of two
    words is the smallest among its neighbours.  Such cuts depend on nearby words only, so a passage pasted
    into another line still falls into the same paragraphs; whole lines show copies with edited words.
-2. Each paragraph gets a key and a few MinHash bands.  Keys that several documents have, and band values that
-   different paragraphs have, pass a fixed-size bitmap; runs of other paragraphs, and runs too short to matter, go no further.
+2. Each paragraph gets a key and a few MinHash bands, unless it is so short that only equal ones are alike.  Keys
+   that several documents have, and band values that different paragraphs have, pass a fixed-size bitmap; runs of other
+   paragraphs, and runs too short to matter, go no further.
 3. Equal paragraphs match by their key alone.  Different ones that collide in a band are gathered, one of each kind, and compared
    exactly (Jaccard similarity of their word n-grams), and linked ones form a component.
 4. The document with the smallest id keeps a component's text.  In every other document, runs of
@@ -112,6 +113,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     bands = bands_for(percent)
+    least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62  # smaller sets are alike only if they are equal
 
     def owned(batch):
         """Keys belong to documents, bands to paragraphs."""
@@ -119,7 +121,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
             doc = mix(part.column("doc_id").to_numpy().astype(np.uint64))
             for p in _both(part, size, bands):
                 key = p.key.view(np.uint64)
-                yield np.concatenate([mix(key), *p.bands]), np.concatenate([doc[p.doc], *[key] * bands])
+                rich = np.diff(p.first) >= least
+                yield np.concatenate([mix(key), *[b[rich] for b in p.bands]]), np.concatenate([doc[p.doc], *[key[rich]] * len(p.bands)])
 
     repeated = shared_hashes(texts, owned, bits_for(texts))
     shipped = texts.sparkSession.sparkContext.broadcast(repeated)
@@ -131,20 +134,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
                 near = np.zeros(len(p.doc), bool)
                 for band in p.bands:
                     near |= maybe_in(shipped.value, band)
+                near &= np.diff(p.first) >= least
                 equal = maybe_in(shipped.value, mix(p.key.view(np.uint64)))
                 at = np.flatnonzero(_runs(p.doc, near | equal, p.words, min_words))
                 if not len(at):
                     continue
-                sets = [None] * len(at)
+                sets, signed = [None] * len(at), [b.view(np.int64) for b in p.bands]
                 for k, (i, key) in enumerate(zip(at.tolist(), p.key[at].tolist())):
                     if near[i] and key not in sent:
                         sent.add(key)
-                        sets[k] = p.value[p.first[i] : p.first[i + 1]].tobytes()
+                        sets[k] = p.value[p.first[i] : p.first[i + 1]].astype(np.uint32).tobytes()
                 if len(sent) > _FLUSH:
                     sent.clear()
-                band_lists = pa.array(np.stack([b[at].view(np.int64) for b in p.bands], 1).tolist(), pa.list_(pa.int64()), mask=np.array([s is None for s in sets])) if bands else None
+                band_lists = [None if s is None else [int(b[i]) for b in signed] for i, s in zip(at.tolist(), sets)]
                 columns = [part.column("doc_id").take(pa.array(p.doc[at])), pa.array(p.number[at], pa.int64()), pa.array(p.start[at], pa.int64()), pa.array(p.end[at], pa.int64()), pa.array(p.words[at], pa.int64()), pa.array(p.key[at])]
-                yield pa.record_batch([*columns, pa.array(sets, pa.binary()), band_lists], names=["doc_id", "number", "start", "end", "words", "key", "value", "bands"])
+                yield pa.record_batch([*columns, pa.array(sets, pa.binary()), pa.array(band_lists, pa.list_(pa.int64()))], names=["doc_id", "number", "start", "end", "words", "key", "value", "bands"])
 
     schema = "doc_id long, number long, start long, end long, words long, key long, value binary, bands array<long>"
     found = stored(texts.mapInArrow(select, schema), "paragraphs")
@@ -155,7 +159,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, size: int = 5, perce
     meetings = banded.join(hubs, "band").where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b"))
     groups = connected_components(meetings)
     sets = kinds.join(groups, F.col("key") == F.col("node")).select("component", "key", "value")
-    alike = connected_components(spanning_links_by_group(sets, percent)).withColumnRenamed("component", "lowest")
+    alike = connected_components(spanning_links_by_group(sets, percent, np.uint32)).withColumnRenamed("component", "lowest")
 
     named = found.select("doc_id", "number", "start", "end", "words", "key").join(alike, F.col("key") == F.col("node"), "left")
     named = stored(named.select("doc_id", "number", "start", "end", "words", F.coalesce("lowest", "key").alias("kind")), "named")

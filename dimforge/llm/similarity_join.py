@@ -171,8 +171,11 @@ def spanning_links(keys: np.ndarray, values: list[np.ndarray], percent: int, sid
     return keys[label[other]].tolist(), keys[other].tolist()
 
 
-def spanning_links_by_group(groups: DataFrame, percent: int) -> DataFrame:
-    """Compare the members of each group (``component``, ``key``, ``value``), a pair of blocks at a time."""
+def spanning_links_by_group(groups: DataFrame, percent: int, kind: type = np.uint64) -> DataFrame:
+    """Compare the members of each group (``component``, ``key``, ``value``), a pair of blocks at a time.
+
+    ``value`` holds the hashes of a set as ``kind``.
+    """
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
@@ -188,7 +191,7 @@ def spanning_links_by_group(groups: DataFrame, percent: int) -> DataFrame:
         edges = np.flatnonzero(np.diff(group[order])) + 1
         keys, values, a, b = table["key"].to_numpy(), table["value"], [], []
         for at in np.split(order, edges):
-            x, y = spanning_links(keys[at], [np.frombuffer(values[int(k)].as_buffer(), np.uint64) for k in at], percent)
+            x, y = spanning_links(keys[at], [np.frombuffer(values[int(k)].as_buffer(), kind) for k in at], percent)
             a += x
             b += y
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
