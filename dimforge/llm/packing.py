@@ -100,7 +100,8 @@ def cut_pieces(docs: DataFrame, model: str, window: int, end_id: int) -> DataFra
     """Encode texts, add ``end_id`` to each, and cut the ids into windows and a rest.
 
     One row per piece, with ``bin`` (its length in grains, rounded up) and its ``rank`` among the
-    pieces of that bin in the same ``part`` (task).  A null text counts as empty, so it has one id.
+    pieces of that bin in the same ``part`` (task).  Short pieces are bundled up to a quarter of a window, so
+    that rounding costs them little: a bundle has one bin and one rank.  A null text counts as empty, so it has one id.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -110,16 +111,30 @@ def cut_pieces(docs: DataFrame, model: str, window: int, end_id: int) -> DataFra
         part_id, last = TaskContext.get().partitionId(), np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             for part in slices(batch):
-                columns = [[] for _ in range(8)]
+                columns = [[] for _ in range(6)]
+                bundles, bundled, total, lengths = [], [], 0, []
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode([t or "" for t in part.column("text").to_pylist()])):
                     ids += last
                     for at in range(0, len(ids), 4 * window):
                         piece = ids[at : at + 4 * window]
-                        grains = -(-len(piece) // 4 // GRAIN)
-                        for column, value in zip(columns, (doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, part_id, grains, seen[grains])):
+                        length = len(piece) // 4
+                        for column, value in zip(columns, (doc, at // 4, length, zlib.crc32(piece), len(ids) // 4, part_id)):
                             column.append(value)
-                        seen[grains] += 1
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "bin", "rank"])
+                        if length > window // 16:
+                            bundles.append([len(lengths)])
+                        elif bundled and total + length <= window // 4:
+                            bundled.append(len(lengths))
+                            total += length
+                        else:
+                            bundled, total = [len(lengths)], length
+                            bundles.append(bundled)
+                        lengths.append(length)
+                bins, ranks = np.zeros((2, len(lengths)), np.int64)
+                for bundle in bundles:
+                    grains = -(-sum(lengths[k] for k in bundle) // GRAIN)
+                    bins[bundle], ranks[bundle] = grains, seen[grains]
+                    seen[grains] += 1
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in (*columns, bins, ranks)], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "bin", "rank"])
 
     return docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", "CAST(text AS STRING) text").mapInArrow(run, _PIECES + ", part long, bin long, rank long")
 
@@ -219,7 +234,7 @@ def pack(docs: DataFrame, model: str, window: int = 4096, end_id: int = 2) -> Da
     """
     pieces = stored(cut_pieces(docs, model, window, end_id), "pieces")
     size = -(-window // GRAIN)
-    counts = pieces.groupBy("bin", "part").agg(F.count(F.lit(1)).alias("n"))
+    counts = pieces.groupBy("bin", "part").agg((F.max("rank") + 1).alias("n"))  # ranks have no gaps
     before = W.partitionBy("bin").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     bases = counts.select("bin", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     histogram = np.zeros(size + 1, np.int64)
