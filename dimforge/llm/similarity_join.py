@@ -4,10 +4,11 @@ Two sets of n-grams with a Jaccard similarity of at least ``t`` must share some
 first n-grams in any common order; taking rare n-grams first makes such meetings telling.
 
 1. N-grams found in many documents are put into a fixed-size bitmap, and sorted last.
-2. Documents with equal sets count as one.  Each set sends its first n-grams to where they are
-   compared.  Sets of like size that share enough rare ones, or a frequent one, are candidates;
-   a frequent one links all its sets to one of them, so no step lists all pairs.
-3. Candidates are gathered into groups, and members of a group are compared exactly, in blocks.
+2. Documents with equal sets count as one, and sets of one size with the same first n-grams form a
+   prefix group.  Each group sends its first n-grams once to where they are compared.  Groups of like
+   size that share enough rare ones, or a frequent one, are candidates; a frequent one links all its
+   groups to one of them, so no step lists all pairs.  A group of several sets is its own candidate.
+3. Candidates are expanded to their sets, and these are compared exactly, in blocks.
    Blocks return only the links that hold their components together.
 
 Nothing is missed: the order only decides how many candidates there are.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _sets(part: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     """Text index and hash of every distinct n-gram, and the number and key of each text's set."""
     doc, value = shingles(words_of(part), size)
     count = np.bincount(doc, minlength=part.num_rows)
-    total = np.concatenate([[0], np.cumsum(mix(value ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)]).astype(np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
     ends = np.cumsum(count)
     return doc, value, count, mix(total[ends] - total[ends - count] + count.astype(np.uint64)).view(np.int64)
 
@@ -46,43 +48,63 @@ def _needed(count: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * count // 100)
 
 
-def _candidates(texts: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Links ``a``, ``b`` between keys of sets that may be alike."""
+def _prefixes(doc: np.ndarray, value: np.ndarray, count: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of each set's first n-grams, whether these are frequent, and the prefix group of each set."""
+    often = maybe_in(common, value)
+    order = np.lexsort((value, often, doc))
+    place = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
+    needed = _needed(count, percent)
+    length = count - needed + np.minimum(_SHARED, needed)
+    at = order[place < length[doc]]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value[at] ^ np.uint64(0x9E6C63D0876A9A35)), dtype=np.uint64)])
+    ends = np.cumsum(length)
+    return at, often[at], mix(total[ends] - total[ends - length] + mix(count.astype(np.uint64))).view(np.int64)
+
+
+def _unseen(keys: np.ndarray, wanted: np.ndarray, sent: set[int]) -> np.ndarray:
+    """Flags of the ``wanted`` keys that are not in ``sent``, which takes them in."""
+    new = np.zeros(len(keys), bool)
+    for k in np.flatnonzero(wanted).tolist():
+        before = len(sent)
+        sent.add(int(keys[k]))
+        new[k] = len(sent) > before
+    if len(sent) > _FLUSH:
+        sent.clear()
+    return new
+
+
+def _candidates(texts: DataFrame, size: int, percent: int, shipped: Broadcast) -> DataFrame:
+    """Links ``a``, ``b`` between prefix groups whose sets may be alike; a group of several sets is linked to itself."""
     parts = sections(texts.sparkSession)
-    shipped = texts.sparkSession.sparkContext.broadcast(common)
 
     def send(batches):
         held, size_held = [], 0
 
         def flush():
-            token, key, count, often = (np.concatenate(x) for x in zip(*held))
+            token, group, count, often, member = (np.concatenate(x) for x in zip(*held))
             section = (token >> np.uint64(64 - parts)).astype(np.int32)
             order = np.argsort(section, kind="stable")
             ends = np.cumsum(np.bincount(section, minlength=1 << parts))
             starts = ends - np.bincount(section, minlength=1 << parts)
             full = np.flatnonzero(ends > starts)
             offsets = pa.array(np.concatenate([starts[full], ends[full][-1:]]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (((token << np.uint64(parts)) >> np.uint64(32)).astype(np.uint32).view(np.int32), key, np.where(often, -count, count).astype(np.int32))]
-            return pa.record_batch([pa.array(full, pa.int32()), *lists], names=["section", "token", "key", "count"])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (((token << np.uint64(parts)) >> np.uint64(32)).astype(np.uint32).view(np.int32), group, np.where(often, -count, count).astype(np.int32), member)]
+            return pa.record_batch([pa.array(full, pa.int32()), *lists], names=["section", "token", "key", "count", "member"])
 
-        sent: set[int] = set()
+        sets_sent, groups_sent = set(), set()
         for batch in batches:
             for part in slices(batch):
                 doc, value, count, key = _sets(part, size)
-                new = np.zeros(part.num_rows, bool)
-                for k, v in enumerate(key.tolist()):
-                    if v not in sent and count[k]:
-                        new[k] = True
-                        sent.add(v)
-                if len(sent) > _FLUSH:
-                    sent.clear()
-                often = maybe_in(shipped.value, value)
-                order = np.lexsort((value, often, doc))
-                place = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
-                needed = _needed(count, percent)
-                first = (place < (count - needed + np.minimum(_SHARED, needed))[doc]) & new[doc]
-                at = order[first]
-                held.append((value[at], key[doc[at]], count[doc[at]], often[at]))
+                at, often, group = _prefixes(doc, value, count, percent, shipped.value)
+                new = _unseen(key, count > 0, sets_sent)
+                whole = _unseen(group, new, groups_sent)
+                # A set of a group that was sent before sends its first n-gram only, with its own key.
+                of = doc[at]
+                head = np.diff(of, prepend=-1) != 0
+                goes = whole[of] | (head & new[of])
+                member = np.where(head, key[of], 0)[goes]
+                at, often, of = at[goes], often[goes], of[goes]
+                held.append((value[at], group[of], count[of], often, member))
                 size_held += len(at)
                 if size_held >= _FLUSH:
                     yield flush()
@@ -91,14 +113,17 @@ def _candidates(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
             yield flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        token, key, count = (table[c].combine_chunks().flatten().to_numpy() for c in ("token", "key", "count"))
+        token, key, count, member = (table[c].combine_chunks().flatten().to_numpy() for c in ("token", "key", "count", "member"))
+        named = np.flatnonzero(member)
+        named = named[np.lexsort((member[named], key[named]))]
+        several = named[1:][(key[named[1:]] == key[named[:-1]]) & (member[named[1:]] != member[named[:-1]])]
+        links = [(key[several], key[several], np.ones(len(several), np.int64), np.full(len(several), _SURE))]
         order = np.lexsort((key, token))
         token, key, count = token[order], key[order], count[order]
         new = np.ones(len(token), bool)
         new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
         token, key, count = token[new], key[new], count[new]
         often, count = count < 0, np.abs(count)
-        links = []
         t, k, n = token[~often], key[~often], count[~often]
         for step in range(1, len(t)):
             same = np.flatnonzero(t[:-step] == t[step:])
@@ -118,8 +143,6 @@ def _candidates(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
             start[1:] = (t[1:] != t[:-1]) | (level[1:] != level[:-1])
             hub = k[np.maximum.accumulate(np.where(start, np.arange(len(t)), 0))]
             links.append((hub[~start], k[~start], np.ones((~start).sum(), np.int64), np.full((~start).sum(), _SURE)))
-        if not links:
-            links = [(np.zeros(0, np.int64),) * 4]
         a, b, need, n = (np.concatenate(x) for x in zip(*links))
         a, b = np.minimum(a, b), np.maximum(a, b)
         order = np.lexsort((b, a))
@@ -131,7 +154,7 @@ def _candidates(texts: DataFrame, size: int, percent: int, common: np.ndarray) -
         need = np.minimum.reduceat(need, at) if len(at) else need
         return pa.table({"a": a[at], "b": b[at], "need": need.astype(np.int64), "n": n.astype(np.int64)})
 
-    sent = texts.mapInArrow(send, "section int, token array<int>, key array<long>, count array<int>")
+    sent = texts.mapInArrow(send, "section int, token array<int>, key array<long>, count array<int>, member array<long>")
     met = sent.groupBy("section").applyInArrow(meet, "a long, b long, need long, n long")
     return met.groupBy("a", "b").agg(F.min("need").alias("need"), F.sum("n").alias("n")).where("n >= need").select("a", "b")
 
@@ -211,7 +234,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     only_text = texts.select("text")
     common = frequent_hashes(only_text, lambda batch: (shingles(words_of(part), size)[1] for part in slices(batch)), FREQUENT)
-    groups = stored(connected_components(_candidates(only_text, size, percent, common)), "candidates")
+    shipped = texts.sparkSession.sparkContext.broadcast(common)
+    groups = stored(connected_components(_candidates(only_text, size, percent, shipped)), "candidates")
     wanted = texts.sparkSession.sparkContext.broadcast(members(groups.select("node")))
 
     def describe(batches):
@@ -219,19 +243,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         for batch in batches:
             for part in slices(batch):
                 doc, value, count, key = _sets(part, size)
+                _, _, group = _prefixes(doc, value, count, percent, shipped.value)
                 ends = np.cumsum(count)
-                may = maybe_in(wanted.value, key.view(np.uint64)) & (count > 0)
                 sets = [None] * part.num_rows
-                for k in np.flatnonzero(may):
-                    if int(key[k]) not in sent:
-                        sent.add(int(key[k]))
-                        sets[k] = value[ends[k] - count[k] : ends[k]].tobytes()
-                if len(sent) > _FLUSH:
-                    sent.clear()
-                yield pa.record_batch([part.column("doc_id"), pa.array(count, pa.int64()), pa.array(key), pa.array(sets, pa.binary())], names=["doc_id", "n_shingles", "key", "value"])
-
-    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, key long, value binary"), "sets")
-    sets = described.where("value IS NOT NULL").join(groups, F.col("key") == F.col("node")).groupBy("component", "key").agg(F.first("value").alias("value"))
+                for k in np.flatnonzero(_unseen(key, maybe_in(wanted.value, group.view(np.uint64)) & (count > 0), sent)):
+                    sets[k] = value[ends[k] - count[k] : ends[k]].tobytes()
+                columns = [part.column("doc_id"), pa.array(count, pa.int64()), pa.array(key), pa.array(group, mask=np.array([s is None for s in sets], bool)), pa.array(sets, pa.binary())]
+                yield pa.record_batch(columns, names=["doc_id", "n_shingles", "key", "prefix_group", "value"])
+
+    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, key long, prefix_group long, value binary"), "sets")
+    sets = described.where("value IS NOT NULL").join(groups, F.col("prefix_group") == F.col("node")).groupBy("component", "key").agg(F.first("value").alias("value"))
     linked = connected_components(spanning_links_by_group(sets, percent)).withColumnRenamed("component", "lowest_key")
     keyed = described.select("doc_id", "n_shingles", "key").join(linked, F.col("key") == F.col("node"), "left").withColumn("of", F.coalesce("lowest_key", "key"))
     smallest = keyed.where("n_shingles > 0").groupBy("of").agg(F.min("doc_id").alias("smallest"))

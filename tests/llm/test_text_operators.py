@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from dimforge.llm import bpe, fingerprint, language_id, language_model, length_histogram, packing, passage_dedup, quality_classifier, quality_rules, similarity_join
 from dimforge.llm.queries import fold, tokenizer_model
+from dimforge.llm.words import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns that share names with the operators' own intermediate ones.
@@ -81,6 +83,14 @@ def test_packing_holds_every_id_once(spark, odd):
         assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
 
 
+def test_short_texts_are_packed_with_little_padding(spark):
+    for text, n in (("a", 6000), (invented(3, 5), 900)):
+        rows = packing.pack(table(spark, [text] * n), tokenizer_model("word_bpe_49k.json")).collect()
+        ids, sequences = sum(r.length for r in rows), len({r.sequence_id for r in rows})
+        assert len(rows) == n and max(r.offset + r.length for r in rows) <= 4096
+        assert sequences <= ids / 4096 * 1.05 + 1
+
+
 def test_least_squares_repeats_fill_windows():
     histogram = np.zeros(65, np.int64)
     histogram[[10, 20, 44, 54, 64]] = [500, 30, 30, 470, 7]
@@ -147,6 +157,17 @@ def test_similarity_join_equals_all_pairs(spark, odd):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sets_of_one_prefix_group_are_compared(spark):
+    texts = [f"{invented(5, 60)} {invented(100 + k, 1)}" for k in range(40)]  # most differ behind their first n-grams only
+    batch = pa.record_batch([pa.array(range(40)), pa.array(texts)], names=["doc_id", "text"])
+    (part,) = slices(batch)
+    doc, value, count, key = similarity_join._sets(part, 4)
+    group = similarity_join._prefixes(doc, value, count, 85, np.zeros(1 << 20, np.uint8))[2]
+    assert len(set(group.tolist())) < len(set(key.tolist())) / 2
+    found = similarity_join.similar_documents(table(spark, [*texts, invented(6, 60)]).repartition(3), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**dict.fromkeys(range(40), 0), 40: 40}
+
+
 def test_repeated_passages_are_found_inside_other_lines(spark):
     passage = invented(70, 60)
     texts = [f"{invented(s, 40)} {passage} {invented(s + 100, 40)}" if s % 4 == 0 else invented(s, 150) for s in range(20)] + [None, ""]
