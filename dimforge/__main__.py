@@ -10,10 +10,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from dimforge.plans import activity, actors, experiments, games, graph, growth, matches, players, web, website_fact
+from dimforge.plans import activity, actors, attribution, experiments, forecasts, games, graph, growth, identity, matches, players, transitions, web, website_fact
 from dimforge.streaming import jobs as streaming
 
-MODULES = [activity, actors, experiments, games, graph, growth, matches, players, web, website_fact, streaming]
+MODULES = [activity, actors, attribution, experiments, forecasts, games, graph, growth, identity, matches, players, transitions, web, website_fact, streaming]
 
 
 def find_job(name: str):

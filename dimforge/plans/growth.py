@@ -74,6 +74,15 @@ def growth_accounting_step(spark: SparkSession, root: str, day: dt.date = dt.dat
     return table.day(day)
 
 
+def growth_state_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Users in every daily and weekly growth state on each date, and those active on it."""
+    states = ["New", "Retained", "Resurrected", "Churned", "Stale"]
+    counts = [F.count_if(F.col(f"{grain}_active_state") == state).alias(f"{grain}_{state.lower()}") for grain in ("daily", "weekly") for state in states]
+    totals = stored_timeline(spark, root).groupBy("date").agg(*counts)
+    active = F.col("daily_new") + F.col("daily_retained") + F.col("daily_resurrected")
+    return totals.select("date", active.alias("active_users"), *totals.columns[1:])
+
+
 def cohort_size(spark: SparkSession, root: str, cohort: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
     """Users of the ``cohort`` first-activity cohort on each date."""
     return gr.cohort_size(stored_timeline(spark, root), cohort)

@@ -103,46 +103,70 @@ def stored_fact(spark: SparkSession, root: str) -> DataFrame:
     return ws.read("fct_website_events_staging", fact_frame(spark, root)[0].schema)
 
 
-def mart_frame(fact: DataFrame, period: Column | None = None) -> DataFrame:
-    """Aggregates at (country, device, action), country, action and total per period.
+def mart_frame(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Aggregates at (country, device, action), country, action and total per ``keys``.
 
-    ``period`` defaults to the day (``ds``); pass a week or month start to get
-    the weekly or monthly variant.
+    ``counted`` holds a row per combination of dimensions, visitor and user with its ``num_events``, so the
+    grouping levels copy these rows instead of every event.
     """
-    rows = fact.select(
-        (period if period is not None else F.col("ds")).alias("ds"),
-        F.coalesce("dim_country", F.lit("unknown")).alias("dim_country"),
-        F.coalesce("dim_device", F.lit("unknown")).alias("dim_device"),
-        "dim_action_type", "logged_out_user_id", "user_id",
-    )
     dims = ["dim_country", "dim_device", "dim_action_type"]
     levels = [
         ("country_device_action", dims), ("country", ["dim_country"]),
         ("action", ["dim_action_type"]), ("overall", []),
     ]
     return web.grouping_levels(
-        rows, dims, levels,
+        counted, dims, levels,
         [
-            F.count(F.lit(1)).alias("num_events"),
+            F.sum("num_events").alias("num_events"),
             F.count_distinct("logged_out_user_id").alias("num_visitors"),
             F.count_distinct("user_id").alias("num_users"),
         ],
-        keys=["ds"],
+        keys=keys,
     )
 
 
-def website_events_mart(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
-    """Daily (or weekly/monthly) mart of the fact, written partitioned by period."""
-    fact = stored_fact(spark, root)
-    period = None
-    if grain == "week":
-        period = F.date_format(F.date_trunc("week", "event_timestamp"), "yyyy-MM-dd")
-    elif grain == "month":
-        period = F.date_format(F.date_trunc("month", "event_timestamp"), "yyyy-MM-dd")
-    mart = mart_frame(fact, period)
+def daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Events per day, dimensions, visitor and user, stored by day.
+
+    Distinct counts of a longer period can't be added up from its days, but follow exactly from these rows.
+    """
+    ws, name = workspace(spark, root), "website_daily_visitors"
+    counted = stored_fact(spark, root).groupBy(
+        "ds", F.coalesce("dim_country", F.lit("unknown")).alias("dim_country"), F.coalesce("dim_device", F.lit("unknown")).alias("dim_device"),
+        "dim_action_type", "logged_out_user_id", "user_id",
+    ).agg(F.count(F.lit(1)).alias("num_events"))
+    if not ws.completed(name):
+        ws.overwrite(clustered(counted, ["ds"], ["ds"]), name, ["ds"])
+        ws.mark_done(name, "all")
+    return ws.read(name, counted.schema)
+
+
+def website_events_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mart of the fact, written partitioned by day."""
+    mart = mart_frame(daily_visitors(spark, root), ["ds"])
+    ws = workspace(spark, root)
+    ws.replace_partitions(mart, "website_events_mart", ["ds"])
+    ws.mark_done("website_events_mart", "all")
+    return ws.read("website_events_mart", mart.schema)
+
+
+def stored_mart(spark: SparkSession, root: str) -> DataFrame:
+    ws = workspace(spark, root)
+    if not ws.completed("website_events_mart"):
+        return website_events_mart(spark, root)
+    return ws.read("website_events_mart", mart_frame(daily_visitors(spark, root), ["ds"]).schema)
+
+
+def website_events_mart_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """The mart by week (from Monday) and by month; visitors and users count once in each period."""
+    start = lambda grain: F.struct(F.lit(grain).alias("time_grain"), F.date_format(F.date_trunc(grain, F.to_date("ds")), "yyyy-MM-dd").alias("start"))
+    both = daily_visitors(spark, root).withColumn("period", F.explode(F.array(start("week"), start("month"))))
+    measures = ["dim_country", "dim_device", "dim_action_type", "logged_out_user_id", "user_id"]
+    counted = both.groupBy("period.time_grain", F.col("period.start").alias("ds"), *measures).agg(F.sum("num_events").alias("num_events"))
+    mart = mart_frame(counted, ["time_grain", "ds"])
     ws = workspace(spark, root)
-    ws.replace_partitions(mart, f"website_events_mart_{grain}", ["ds"])
-    return ws.read(f"website_events_mart_{grain}", mart.schema)
+    ws.replace_partitions(mart, "website_events_mart_weekly", ["time_grain", "ds"])
+    return ws.read("website_events_mart_weekly", mart.schema)
 
 
 # -- checks ------------------------------------------------------------------------------
@@ -179,7 +203,7 @@ def fact_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_rollup_dominance(spark: SparkSession, root: str) -> DataFrame:
-    mart = website_events_mart(spark, root)
+    mart = stored_mart(spark, root)
     return quality.rollup_dominance(mart, "ds", "aggregation_level", "overall", "num_events")
 
 
