@@ -323,3 +323,13 @@ def test_operators_take_empty_tables(spark, odd):
     assert fingerprint.compare_with_edits(none).count() == 0
     assert length_histogram.length_histogram(length_histogram.token_counts(none, tokenizer_model("byte_bpe_50k.json"))).count() == 0
     assert quality_classifier.classify(none, none.selectExpr("doc_id", "1 AS quality"), fold(4, 2)).count() == 0
+
+
+def test_unlike_paragraphs_with_a_common_phrase_rarely_meet():
+    """Invented lines of random words that all hold one phrase: few of them may share a band, or they chain into one group."""
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    lines = [" ".join([word(), word(), "one", "very", "common", "turn", "of", word(), word()]) for _ in range(1000)]
+    texts = pa.record_batch([pa.array(lines)], names=["text"])
+    found = passage_dedup.Paragraphs(passage_dedup.words_of(texts), 5, passage_dedup.bands_for(80), True)
+    assert max(np.unique(band, return_counts=True)[1].max() for band in found.bands) < 80
