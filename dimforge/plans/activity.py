@@ -82,6 +82,14 @@ def user_datelist_step(spark: SparkSession, root: str, day: dt.date = dt.date(20
     return table.day(day)
 
 
+def with_browser(hits: DataFrame, devices: DataFrame) -> DataFrame:
+    """``hits`` with their device's ``browser_type``; unknown devices and null browsers read ``Not Provided``.
+
+    The devices are shuffled: a broadcast would pass through Spark's driver again for every day that is built.
+    """
+    return hits.join(devices.hint("merge"), "device_id", "left").withColumn("browser_type", F.coalesce("browser_type", F.lit("Not Provided")))
+
+
 def user_browser_datelist_step(spark: SparkSession, root: str, day: dt.date = dt.date(2023, 1, 31)) -> DataFrame:
     """Date lists per (user, browser) as of ``day``, built by daily steps.
 
@@ -89,7 +97,7 @@ def user_browser_datelist_step(spark: SparkSession, root: str, day: dt.date = dt
     """
     log = daily_log(spark, root)
     devices = read_table(spark, root, "devices", ["device_id", "browser_type"])
-    browsers = log.rows().where("user_id IS NOT NULL").join(devices, "device_id", "left").withColumn("browser_type", F.coalesce("browser_type", F.lit("Not Provided")))
+    browsers = with_browser(log.rows().where("user_id IS NOT NULL"), devices)
     name = f"user_browser_datelists-{input_state(spark, [table_path(root, 'devices')])}"
     return build_datelists(log, name, browsers, ["user_id", "browser_type"], day).day(day)
 

@@ -25,3 +25,13 @@ def test_no_python_udfs_in_jobs(spark):
     for df in [web.web_events_dashboard(spark, root), web.bot_gap_flags(spark, root), activity.user_activity_bitmap(spark, root)]:
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+
+
+def test_devices_are_not_broadcast_for_every_day(spark):
+    hits = spark.createDataFrame([("u", "1"), ("v", None)], "user_id string, device_id string")
+    devices = spark.createDataFrame([("1", "Firefox")], "device_id string, browser_type string")
+    found = activity.with_browser(hits, devices)
+    assert "Broadcast" not in plan_of(found)
+    assert {(r.user_id, r.browser_type) for r in found.collect()} == {("u", "Firefox"), ("v", "Not Provided")}
