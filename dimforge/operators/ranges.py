@@ -28,6 +28,14 @@ def ipv4_number(text: Column) -> Column:
     return F.when(text.rlike(IPV4_PATTERN), num)
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """``side`` of a join, to be broadcast if its row count is within ``BROADCAST_MAX_ROWS``.
+
+    Without this, the other side is shuffled before adaptive execution has measured this one.
+    """
+    return F.broadcast(side) if side.count() <= BROADCAST_MAX_ROWS else side
+
+
 def range_lookup(
     df: DataFrame,
     key: Column,
@@ -48,7 +56,7 @@ def range_lookup(
         F.explode(F.sequence(F.shiftright(F.col(start), shift), F.shiftright(F.col(end), shift))).alias("_bin"),
     )
     keyed = df.withColumn("_key", key).withColumn("_bin", F.shiftright(F.col("_key"), shift))
-    right = F.broadcast(binned) if binned.count() <= BROADCAST_MAX_ROWS else binned
+    right = broadcast_if_small(binned)
     cond = (keyed["_bin"] == right["_bin"]) & (keyed["_key"] >= right["_rs"]) & (keyed["_key"] <= right["_re"])
     j = keyed.join(right, cond, "left")
     return j.drop("_rs", "_re", "_key").drop(keyed["_bin"]).drop(right["_bin"])

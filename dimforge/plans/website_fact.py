@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from dimforge.functions.hashing import stable_id64
 from dimforge.functions.timeparse import month_bounds, parse_event_time
 from dimforge.operators import quality, web
-from dimforge.operators.ranges import ipv4_number, range_lookup
-from dimforge.operators.relational import drop_exact_repeats
+from dimforge.operators.ranges import broadcast_if_small, ipv4_number, range_lookup
+from dimforge.operators.relational import repeats_dropped_in_order
 from dimforge.plans.webdata import DEFAULT_MONTH, calendar, month_hits
 from dimforge.sources.layout import clustered
-from dimforge.sources.storage import Workspace
+from dimforge.sources.storage import Workspace, open_writers
 from dimforge.sources.tables import read_table
 
 FAMILY = "website_fact"
@@ -46,30 +46,31 @@ def action_type(url: Column) -> Column:
 
 
 def fact_frame(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(fact rows, quarantined raw rows)."""
+    """(fact rows in ranges of day and host, quarantined raw rows)."""
     raw = read_table(spark, root, "web_events")
     ts = parse_event_time("event_time")
     flagged = raw.withColumn("_ts", ts)
     bad = F.col("host").isNull() | F.col("_ts").isNull()
     quarantine = flagged.where(bad).drop("_ts")
-    good = drop_exact_repeats(flagged.where(~bad).drop("_ts")).withColumn("event_timestamp", ts)
+    dated = flagged.where(~bad).select(*raw.columns, F.date_format("_ts", "yyyy-MM-dd").alias("ds"), F.lower("host").alias("dim_hostname"))
+    good = repeats_dropped_in_order(dated, ["ds", "dim_hostname"]).withColumn("event_timestamp", ts)
     ranges = read_table(spark, root, "ip_ranges")
     located = range_lookup(good, ipv4_number(F.col("ip_address")), ranges, "range_start", "range_end", ["country_code"])
     devices = read_table(spark, root, "devices", ["device_id", "device_type"])
-    j = located.join(devices, "device_id", "left")
+    j = located.join(broadcast_if_small(devices), "device_id", "left")
     props = F.map_filter(
         F.create_map(F.lit("url"), F.col("url"), F.lit("referrer"), F.col("referrer")), lambda k, v: v.isNotNull()
     )
     fact = j.select(
         "user_id",
         stable_id64("ip_address", "device_id").alias("logged_out_user_id"),
-        F.lower("host").alias("dim_hostname"),
+        "dim_hostname",
         F.col("country_code").alias("dim_country"),
         F.col("device_type").alias("dim_device"),
         action_type(F.col("url")).alias("dim_action_type"),
         "event_timestamp",
         props.alias("other_properties"),
-        F.date_format("event_timestamp", "yyyy-MM-dd").alias("ds"),
+        "ds",
     )
     return fact, quarantine
 
@@ -88,10 +89,12 @@ def website_events_fact_load(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     fact, quarantine = fact_frame(spark, root)
     ws.overwrite(quarantine, "web_events_quarantine")
-    ws.overwrite(clustered(fact, ["ds"], ["ds", "dim_hostname"]), "fct_website_events_staging", ["ds"])
+    with open_writers(spark):
+        ws.overwrite(fact.sortWithinPartitions("ds", "dim_hostname"), "fct_website_events_staging", ["ds"])
     staged = ws.read("fct_website_events_staging", fact.schema)
     passing = partition_checks(staged).where("passed").select("ds")
-    ws.replace_partitions(staged.join(passing, "ds", "left_semi"), "fct_website_events", ["ds"])
+    with open_writers(spark):
+        ws.replace_partitions(staged.join(F.broadcast(passing), "ds", "left_semi"), "fct_website_events", ["ds"])
     ws.mark_done("fct_website_events_staging", "all")
     return staged
 
@@ -157,13 +160,17 @@ def stored_mart(spark: SparkSession, root: str) -> DataFrame:
     return ws.read("website_events_mart", mart_frame(daily_visitors(spark, root), ["ds"]).schema)
 
 
-def website_events_mart_weekly(spark: SparkSession, root: str) -> DataFrame:
-    """The mart by week (from Monday) and by month; visitors and users count once in each period."""
+def by_period(daily: DataFrame) -> DataFrame:
+    """The rows of ``daily_visitors`` added up by week (from Monday) and by month."""
     start = lambda grain: F.struct(F.lit(grain).alias("time_grain"), F.date_format(F.date_trunc(grain, F.to_date("ds")), "yyyy-MM-dd").alias("start"))
-    both = daily_visitors(spark, root).withColumn("period", F.explode(F.array(start("week"), start("month"))))
+    both = daily.withColumn("period", F.explode(F.array(start("week"), start("month"))))
     measures = ["dim_country", "dim_device", "dim_action_type", "logged_out_user_id", "user_id"]
-    counted = both.groupBy("period.time_grain", F.col("period.start").alias("ds"), *measures).agg(F.sum("num_events").alias("num_events"))
-    mart = mart_frame(counted, ["time_grain", "ds"])
+    return both.groupBy("period.time_grain", F.col("period.start").alias("ds"), *measures).agg(F.sum("num_events").alias("num_events"))
+
+
+def website_events_mart_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """The mart by week (from Monday) and by month; visitors and users count once in each period."""
+    mart = mart_frame(by_period(daily_visitors(spark, root)), ["time_grain", "ds"])
     ws = workspace(spark, root)
     ws.replace_partitions(mart, "website_events_mart_weekly", ["time_grain", "ds"])
     return ws.read("website_events_mart_weekly", mart.schema)

@@ -1,6 +1,6 @@
 """Physical plans: scans read only the needed columns and push filters; no Python UDFs."""
 
-from dimforge.plans import activity, matches, web
+from dimforge.plans import activity, matches, web, website_fact
 from tests.conftest import data_dir
 
 
@@ -27,6 +27,10 @@ def test_no_python_udfs_in_jobs(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_the_website_fact_is_shuffled_once(spark):
+    plan = plan_of(website_fact.fact_frame(spark, data_dir("sf0.01"))[0])
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
 
 
 def test_devices_are_not_broadcast_for_every_day(spark):
