@@ -161,9 +161,12 @@ def stored_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def by_period(daily: DataFrame) -> DataFrame:
-    """The rows of ``daily_visitors`` added up by week (from Monday) and by month."""
+    """The rows of ``daily_visitors`` added up by week (from Monday) and by month.
+
+    They are dealt by visitor first, so that no task gathers the periods of a whole input split.
+    """
     start = lambda grain: F.struct(F.lit(grain).alias("time_grain"), F.date_format(F.date_trunc(grain, F.to_date("ds")), "yyyy-MM-dd").alias("start"))
-    both = daily.withColumn("period", F.explode(F.array(start("week"), start("month"))))
+    both = daily.repartition("logged_out_user_id").withColumn("period", F.explode(F.array(start("week"), start("month"))))
     measures = ["dim_country", "dim_device", "dim_action_type", "logged_out_user_id", "user_id"]
     return both.groupBy("period.time_grain", F.col("period.start").alias("ds"), *measures).agg(F.sum("num_events").alias("num_events"))
 

@@ -32,6 +32,11 @@ def test_the_website_fact_is_shuffled_once(spark):
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_periods_are_dealt_by_visitor_before_they_are_added_up(spark):
+    schema = "ds string, dim_country string, dim_device string, dim_action_type string, logged_out_user_id long, user_id string, num_events long"
+    plan = plan_of(website_fact.by_period(spark.createDataFrame([], schema).unionAll(spark.range(5).selectExpr("'2023-01-01'", "'a'", "'b'", "'c'", "id", "'u'", "1L"))))
+    assert plan.count("Exchange") == 1 and "hashpartitioning(logged_out_user_id" in plan
+
 
 def test_devices_are_not_broadcast_for_every_day(spark):
     hits = spark.createDataFrame([("u", "1"), ("v", None)], "user_id string, device_id string")
