@@ -49,6 +49,23 @@ def test_a_crawlers_day_is_cut_into_blocks_of_bounded_size(spark, hits):
     assert len(blocks) == 10 and max(r["count"] for r in blocks) == 50
 
 
+def test_days_of_a_busy_user_give_one_time_for_each_page_pair(spark):
+    rows = [("c", f"/{k % 3}", dt.datetime(2023, 1, 5 + day) + dt.timedelta(seconds=k)) for day in range(8) for k in range(1000)]
+    found = transitions.fastest_transitions(spark.createDataFrame(rows, SCHEMA), "user_id", "url", "ts")
+    times = spark.createDataFrame(rows, SCHEMA).selectExpr("user_id user", "unix_date(to_date(ts)) day", "0L block", "unix_micros(cast(ts as timestamp)) us", "url page", "false carried")
+    sent = times.coalesce(1).sortWithinPartitions("user", "day", "us").mapInArrow(transitions._scan_busy, found.schema)
+    assert sent.count() == found.count() == 9
+    assert {tuple(r) for r in sent.collect()} == {tuple(r) for r in found.collect()}
+
+
+def test_ordinary_users_times_are_not_shuffled(spark, hits):
+    found = transitions.fastest_transitions(spark.createDataFrame(hits, SCHEMA), "user_id", "url", "ts")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    branches = plan.split("MapInArrow")
+    assert len(branches) == 3 and "Exchange" not in branches[0]
+
+
+
 def test_percentiles_stay_within_one_percent_of_the_exact_ranks(spark):
     root = data_dir("sf0.1")
     found = jobs.common_fastest(spark, root, 20).cache()
