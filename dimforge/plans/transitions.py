@@ -5,10 +5,11 @@ A transition leads from a hit to any later hit of the same user on the same UTC
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators import transitions
+from dimforge.operators.ranges import broadcast_if_small
 from dimforge.plans import experiments
 from dimforge.plans.webdata import logged_in_month_hits
 
@@ -54,9 +55,18 @@ def lift_by_pair(values: DataFrame, keys: list[str], value: str, z: float = expe
 
     ``values`` has ``group_name`` and ``is_control``.  Groups and keys with fewer than two values on either side are left out.
     """
-    stats = values.groupBy(*keys, "group_name", "is_control").agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var")).where("n > 1")
-    control = stats.where("is_control").select(*keys, F.col("n").alias("control_n_users"), F.col("mean").alias("control_mean_seconds"), F.col("var").alias("control_var"))
-    both = stats.where("NOT is_control").join(control, keys)
+    return _lift(_group_stats(values, keys, value), keys, z)
+
+
+def _group_stats(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return values.groupBy(*keys, "group_name", "is_control").agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var"))
+
+
+def _lift(stats: DataFrame, keys: list[str], z: float = experiments.Z95) -> DataFrame:
+    control = F.struct(F.col("n").alias("control_n_users"), F.col("mean").alias("control_mean_seconds"), F.col("var").alias("control_var"))
+    # Gathered in the same pass, as a join would find all transitions again.
+    controls = F.collect_list(F.when(F.col("is_control"), control)).over(Window.partitionBy(*keys))
+    both = stats.where("n > 1").withColumn("controls", controls).where("NOT is_control").select("*", F.inline("controls"))
     diff = F.col("mean") - F.col("control_mean_seconds")
     margin = z * F.sqrt(F.col("var") / F.col("n") + F.col("control_var") / F.col("control_n_users"))
     return both.select(
@@ -67,9 +77,12 @@ def lift_by_pair(values: DataFrame, keys: list[str], value: str, z: float = expe
 
 def experiment_transition_lift(spark: SparkSession, root: str, experiment: str = "cta_button", more_than: int = MANY_USERS) -> DataFrame:
     """Whether a design under test changes how fast users get from page to page, against the control group."""
-    fastest = common_fastest(spark, root, more_than).withColumnsRenamed({"from_page": "from_url", "to_page": "to_url", "user": "user_id"})
-    common = fastest.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than).select("from_url", "to_url")
     entered = experiments.experiment_assign(spark, root).where((F.col("experiment_name") == experiment) & F.col("group_name").isNotNull()).select("user_id", "group_name")
     roles = experiments.groups(spark, root).where(F.col("experiment_name") == experiment).select("group_name", "is_control")
-    values = fastest.join(common, ["from_url", "to_url"]).join(entered, "user_id").join(roles, "group_name").withColumn("seconds", F.col("fastest_us") / _SECOND)
-    return lift_by_pair(values, ["from_url", "to_url"], "seconds")
+    members = broadcast_if_small(entered.join(roles, "group_name"))
+    fastest = common_fastest(spark, root, more_than).withColumnsRenamed({"from_page": "from_url", "to_page": "to_url", "user": "user_id"})
+    values = fastest.join(members, "user_id", "left").withColumn("seconds", F.col("fastest_us") / _SECOND)
+    pair = ["from_url", "to_url"]
+    stats = _group_stats(values, pair, "seconds")
+    common = stats.withColumn("users", F.sum("n").over(Window.partitionBy(*pair))).where((F.col("users") > more_than) & F.col("is_control").isNotNull())
+    return _lift(common, pair)

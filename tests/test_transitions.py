@@ -65,6 +65,10 @@ def test_ordinary_users_times_are_not_shuffled(spark, hits):
     assert len(branches) == 3 and "Exchange" not in branches[0]
 
 
+def test_the_lift_finds_transitions_once(spark):
+    plan = jobs.experiment_transition_lift(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # one scan of ordinary users, one of busy users
+
 
 def test_percentiles_stay_within_one_percent_of_the_exact_ranks(spark):
     root = data_dir("sf0.1")
