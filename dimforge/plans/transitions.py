@@ -12,20 +12,32 @@ from dimforge.operators import transitions
 from dimforge.operators.ranges import broadcast_if_small
 from dimforge.plans import experiments
 from dimforge.plans.webdata import logged_in_month_hits
+from dimforge.sources.storage import Workspace
 
+FAMILY = "page_transitions"
 MANY_USERS = 100
 _SECOND = 1e6  # microseconds
 
 
+def page_hits(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id``, ``url`` and ``event_ts`` of the month's logged-in hits, stored because transitions read them several times."""
+    ws = Workspace.for_inputs(spark, FAMILY, root, ["web_events"])
+    hits = logged_in_month_hits(spark, root, ["user_id", "url"]).select("user_id", "url", "event_ts")
+    if not ws.completed("page_hits"):
+        ws.overwrite(hits, "page_hits")
+        ws.mark_done("page_hits", "all")
+    return ws.read("page_hits", hits.schema)
+
+
 def page_transition_fastest(spark: SparkSession, root: str) -> DataFrame:
     """Every user's fastest time for each page pair, rare pages and crawlers included."""
-    fastest = transitions.fastest_transitions(logged_in_month_hits(spark, root, ["user_id", "url"]), "user_id", "url", "event_ts")
+    fastest = transitions.fastest_transitions(page_hits(spark, root), "user_id", "url", "event_ts")
     return fastest.select(F.col("from_page").alias("from_url"), F.col("to_page").alias("to_url"), F.col("user").alias("user_id"), "fastest_us")
 
 
 def common_fastest(spark: SparkSession, root: str, more_than: int = MANY_USERS) -> DataFrame:
     """Fastest times between pages that more than ``more_than`` users have seen; other pages go before any comparison."""
-    hits = logged_in_month_hits(spark, root, ["user_id", "url"])
+    hits = page_hits(spark, root)
     return transitions.fastest_transitions(transitions.pages_of_many(hits, "user_id", "url", more_than), "user_id", "url", "event_ts")
 
 

@@ -70,6 +70,12 @@ def test_the_lift_finds_transitions_once(spark):
     assert plan.count("MapInArrow") == 2  # one scan of ordinary users, one of busy users
 
 
+def test_times_of_hits_are_parsed_once_for_all_scans(spark):
+    found = jobs.common_fastest(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "event_ts" in plan and "event_time" not in plan
+
+
 def test_percentiles_stay_within_one_percent_of_the_exact_ranks(spark):
     root = data_dir("sf0.1")
     found = jobs.common_fastest(spark, root, 20).cache()
