@@ -209,9 +209,12 @@ def fastest_transitions(hits: DataFrame, user: str, page: str, ts: str, block_hi
 
 
 def pages_of_many(hits: DataFrame, user: str, page: str, more_than: int) -> DataFrame:
-    """Hits of pages that ``more_than`` users have seen; no other page can be in a transition of so many."""
+    """Hits of pages that over ``more_than`` users have seen; no other page can be in a transition of so many.
+
+    There is at most one such page for ``more_than`` hits, so the pages are broadcast and the hits stay where they are.
+    """
     seen = hits.select(user, page).where(F.col(user).isNotNull()).distinct().groupBy(page).agg(F.count(F.lit(1)).alias("n"))
-    return hits.join(seen.where(F.col("n") > more_than).select(page), page, "left_semi")
+    return hits.join(F.broadcast(seen.where(F.col("n") > more_than).select(page)), page, "left_semi")
 
 
 def shared_transitions(fastest: DataFrame, more_than: int, *values) -> DataFrame:

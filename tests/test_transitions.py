@@ -76,6 +76,20 @@ def test_times_of_hits_are_parsed_once_for_all_scans(spark):
     assert "event_ts" in plan and "event_time" not in plan
 
 
+def test_hits_are_not_shuffled_to_find_those_of_common_pages(spark, hits):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # as for tables that are large or not yet measured
+    try:
+        found = transitions.pages_of_many(spark.createDataFrame(hits, SCHEMA), "user_id", "url", 2)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        users = {url: {u for u, other, _ in hits if other == url and u is not None} for _, url, _ in hits}
+        assert sorted(r.url for r in found.collect()) == sorted(url for _, url, _ in hits if len(users[url]) > 2)
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_percentiles_stay_within_one_percent_of_the_exact_ranks(spark):
     root = data_dir("sf0.1")
     found = jobs.common_fastest(spark, root, 20).cache()
