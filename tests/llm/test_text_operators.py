@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -286,6 +287,20 @@ def test_language_id_learns_all_texts_beside_many_copies(spark):
     assert language_id._smallest(rows, 100).count() == 21
 
 
+def test_language_id_keeps_its_sample_out_of_the_calling_process(spark):
+    # Invented texts in two invented languages.
+    texts = [invented(s, 12, "abcdef" if s % 2 else "uvwxyz") for s in range(800)]
+    docs = table(spark, texts, ["xx" if s % 2 else "yy" for s in range(800)])
+    tracemalloc.start()
+    try:
+        model = language_id.fit(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["xx"] * 4 + ["yy"] * 4
+    assert peak < 8e6  # the vectors of the sample take 26 MB
+
+
 def test_quality_classifier_on_held_out_texts(spark, odd):
     texts = [invented(s, 40).upper() + "!!" if s % 3 == 0 else invented(s, 40) for s in range(240)]
     docs = table(spark, texts)
