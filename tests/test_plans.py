@@ -1,5 +1,8 @@
 """Physical plans: scans read only the needed columns and push filters; no Python UDFs."""
 
+from collections import Counter
+
+from dimforge.operators.relational import repeats_dropped_in_order
 from dimforge.plans import activity, matches, web, website_fact
 from tests.conftest import data_dir
 
@@ -32,6 +35,17 @@ def test_the_website_fact_is_shuffled_once(spark):
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_the_website_fact_holds_its_rows_in_one_sort_only(spark):
+    plan = plan_of(website_fact.fact_frame(spark, data_dir("sf0.01"))[0].sortWithinPartitions("ds", "dim_hostname"))
+    assert plan.count("Sort [") == 1 and "Aggregate(" not in plan
+
+
+def test_repeats_are_dropped_whatever_is_null(spark):
+    rows = [("a", 1, None), ("a", 1, None), ("a", None, "x"), ("a", None, "x"), (None, None, None), (None, None, None), ("a", 1, "x")]
+    df = spark.createDataFrame(rows * 3, "k string, n int, t string")
+    assert Counter(map(tuple, repeats_dropped_in_order(df, ["k"]).collect())) == Counter(set(rows))
+
+
 def test_periods_are_dealt_by_visitor_before_they_are_added_up(spark):
     schema = "ds string, dim_country string, dim_device string, dim_action_type string, logged_out_user_id long, user_id string, num_events long"
     plan = plan_of(website_fact.by_period(spark.createDataFrame([], schema).unionAll(spark.range(5).selectExpr("'2023-01-01'", "'a'", "'b'", "'c'", "id", "'u'", "1L"))))
