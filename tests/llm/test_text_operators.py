@@ -349,3 +349,18 @@ def test_unlike_paragraphs_with_a_common_phrase_rarely_meet():
     found = passage_dedup.Paragraphs(passage_dedup.words_of(texts), 5, passage_dedup.bands_for(80), True)
     met = [(n * (n - 1) // 2).sum() for n in (np.unique(band, return_counts=True)[1] for band in found.bands)]
     assert np.mean(met) < 0.07 * 200 * 190  # one MinHash value would let a ninth of them meet
+
+
+def test_lines_and_their_parts_share_one_hashing_of_the_words(monkeypatch):
+    """Invented texts; the n-gram sets are compared with sets built one by one."""
+    calls, hashes = [], passage_dedup.Words.hashes
+    monkeypatch.setattr(passage_dedup.Words, "hashes", lambda self: calls.append(1) or hashes(self))
+    rng = random.Random(6)
+    lines = [[" ".join(rng.choice("abc") for _ in range(rng.randrange(1, 40))) for _ in range(4)] for _ in range(50)]
+    texts = pa.record_batch([pa.array(["\n".join(x) for x in lines])], names=["text"])
+    _, whole = passage_dedup._both(texts, 5, 2)
+    assert len(calls) == 1
+    words = [line.split() for text in lines for line in text]
+    expected = [len({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))}) for w in words]
+    assert np.diff(whole.first).tolist() == expected
+    assert len(set(whole.key.tolist())) == len({frozenset(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))) for w in words})
