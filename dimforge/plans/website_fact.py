@@ -27,6 +27,7 @@ from dimforge.sources.tables import read_table
 FAMILY = "website_fact"
 ACTIONS = ["sign_up", "landing_page", "watch_video", "other"]
 EXPERIMENT_EVENTS = ["page_view", "visited_signup", "signed_up", "add_to_cart", "purchase", "error", "login"]
+ROWS_PER_TASK = 500_000  # about 200 MB of memory while repeats are removed
 REQUIRED = ["logged_out_user_id", "dim_hostname", "dim_action_type", "event_timestamp", "ds"]
 
 
@@ -53,7 +54,7 @@ def fact_frame(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     bad = F.col("host").isNull() | F.col("_ts").isNull()
     quarantine = flagged.where(bad).drop("_ts")
     dated = flagged.where(~bad).select(*raw.columns, F.date_format("_ts", "yyyy-MM-dd").alias("ds"), F.lower("host").alias("dim_hostname"))
-    good = repeats_dropped_in_order(dated, ["ds", "dim_hostname"]).withColumn("event_timestamp", ts)
+    good = repeats_dropped_in_order(dated, ["ds", "dim_hostname"], -(-raw.count() // ROWS_PER_TASK)).withColumn("event_timestamp", ts)
     ranges = read_table(spark, root, "ip_ranges")
     located = range_lookup(good, ipv4_number(F.col("ip_address")), ranges, "range_start", "range_end", ["country_code"])
     devices = read_table(spark, root, "devices", ["device_id", "device_type"])

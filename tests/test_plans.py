@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from dimforge.operators.relational import repeats_dropped_in_order
 from dimforge.plans import activity, matches, web, website_fact
 from tests.conftest import data_dir
@@ -46,6 +48,14 @@ def test_repeats_are_dropped_whatever_is_null(spark):
     assert Counter(map(tuple, repeats_dropped_in_order(df, ["k"]).collect())) == Counter(set(rows))
 
 
+def test_a_task_of_the_website_fact_has_a_bounded_number_of_rows(spark, monkeypatch):
+    """A task holds its rows while repeats are removed, so many rows need more tasks than the session sets."""
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/web_events.parquet").count()
+    monkeypatch.setattr(website_fact, "ROWS_PER_TASK", rows // 40)
+    fact = website_fact.fact_frame(spark, data_dir("sf0.01"))[0]
+    assert fact.select(F.spark_partition_id()).distinct().count() >= 40
+
+
 def test_periods_are_dealt_by_visitor_before_they_are_added_up(spark):
     schema = "ds string, dim_country string, dim_device string, dim_action_type string, logged_out_user_id long, user_id string, num_events long"
     plan = plan_of(website_fact.by_period(spark.createDataFrame([], schema).unionAll(spark.range(5).selectExpr("'2023-01-01'", "'a'", "'b'", "'c'", "id", "'u'", "1L"))))
