@@ -49,6 +49,33 @@ def grouping_levels(
     return grouped.select(*keys, label.alias(label_col), *dim_cols, *agg_names)
 
 
+def distinct_at_levels(
+    df: DataFrame,
+    dims: list[str],
+    levels: list[tuple[str, list[str]]],
+    column: str,
+    name: str,
+    keys: list[str] | None = None,
+    tasks: int = 1,
+    label_col: str = "aggregation_level",
+) -> DataFrame:
+    """Distinct values of ``column`` per group of the same ``levels`` as in ``grouping_levels``; groups without any are left out.
+
+    ``count_distinct`` would send each row through the shuffle once per level and gather these copies in memory before.
+    Here rows are dealt once, by ``keys`` and value; a value's repeats then meet in one task at every level, and only counts go on.
+    With more than one of ``tasks`` the rows are dealt to exactly that many; else the session decides by their size
+    in the shuffle, which says little about the memory that many small rows take.
+    """
+    keys = keys or []
+    group = [
+        F.struct(F.lit(label).alias(label_col), *[(F.col(d) if d in kept else F.lit(ROLLED_UP)).alias(d) for d in dims])
+        for label, kept in levels
+    ]
+    dealt = df.where(F.col(column).isNotNull()).select(*keys, *dims, column).repartition(*[tasks] * (tasks > 1), *keys, column)
+    once = dealt.select(*keys, column, F.inline(F.array(*group))).distinct()
+    return once.groupBy(*keys, label_col, *dims).agg(F.count(F.lit(1)).alias(name))
+
+
 def rollup_levels(dims: list[str], names: list[str], total: str = "overall") -> list[tuple[str, list[str]]]:
     """Levels for every prefix of a hierarchy, finest first, then the total."""
     return [(names[k - 1], dims[:k]) for k in range(len(dims), 0, -1)] + [(total, [])]

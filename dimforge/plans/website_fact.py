@@ -28,6 +28,7 @@ FAMILY = "website_fact"
 ACTIONS = ["sign_up", "landing_page", "watch_video", "other"]
 EXPERIMENT_EVENTS = ["page_view", "visited_signup", "signed_up", "add_to_cart", "purchase", "error", "login"]
 ROWS_PER_TASK = 500_000  # about 200 MB of memory while repeats are removed
+VISITORS_PER_TASK = 200_000  # rows of ``daily_visitors``: about 200 MB of memory while they are counted at all levels
 REQUIRED = ["logged_out_user_id", "dim_hostname", "dim_action_type", "event_timestamp", "ds"]
 
 
@@ -107,26 +108,25 @@ def stored_fact(spark: SparkSession, root: str) -> DataFrame:
     return ws.read("fct_website_events_staging", fact_frame(spark, root)[0].schema)
 
 
-def mart_frame(counted: DataFrame, keys: list[str]) -> DataFrame:
+def mart_frame(counted: DataFrame, keys: list[str], rows: int = 0) -> DataFrame:
     """Aggregates at (country, device, action), country, action and total per ``keys``.
 
-    ``counted`` holds a row per combination of dimensions, visitor and user with its ``num_events``, so the
-    grouping levels copy these rows instead of every event.
+    ``counted`` holds a row per combination of dimensions, visitor and user with its ``num_events``.  Events,
+    visitors and users are counted each on their own, and the three counts of a group then meet in one row.
+    ``rows`` is the number of rows in ``counted``, which decides how many tasks count visitors and users.
     """
     dims = ["dim_country", "dim_device", "dim_action_type"]
     levels = [
         ("country_device_action", dims), ("country", ["dim_country"]),
         ("action", ["dim_action_type"]), ("overall", []),
     ]
-    return web.grouping_levels(
-        counted, dims, levels,
-        [
-            F.sum("num_events").alias("num_events"),
-            F.count_distinct("logged_out_user_id").alias("num_visitors"),
-            F.count_distinct("user_id").alias("num_users"),
-        ],
-        keys=keys,
-    )
+    tasks = -(-rows // VISITORS_PER_TASK)
+    events = web.grouping_levels(counted, dims, levels, [F.sum("num_events").alias("num_events")], keys=keys)
+    visitors = web.distinct_at_levels(counted, dims, levels, "logged_out_user_id", "num_visitors", keys=keys, tasks=tasks)
+    users = web.distinct_at_levels(counted, dims, levels, "user_id", "num_users", keys=keys, tasks=tasks)
+    counts = events.unionByName(visitors, allowMissingColumns=True).unionByName(users, allowMissingColumns=True)
+    measures = ["num_events", "num_visitors", "num_users"]
+    return counts.groupBy(*keys, "aggregation_level", *dims).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
 
 
 def daily_visitors(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,8 @@ def daily_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def website_events_mart(spark: SparkSession, root: str) -> DataFrame:
     """Daily mart of the fact, written partitioned by day."""
-    mart = mart_frame(daily_visitors(spark, root), ["ds"])
+    daily = daily_visitors(spark, root)
+    mart = mart_frame(daily, ["ds"], daily.count())
     ws = workspace(spark, root)
     ws.replace_partitions(mart, "website_events_mart", ["ds"])
     ws.mark_done("website_events_mart", "all")
@@ -174,7 +175,8 @@ def by_period(daily: DataFrame) -> DataFrame:
 
 def website_events_mart_weekly(spark: SparkSession, root: str) -> DataFrame:
     """The mart by week (from Monday) and by month; visitors and users count once in each period."""
-    mart = mart_frame(by_period(daily_visitors(spark, root)), ["time_grain", "ds"])
+    daily = daily_visitors(spark, root)
+    mart = mart_frame(by_period(daily), ["time_grain", "ds"], 2 * daily.count())  # a day counts for its week and its month
     ws = workspace(spark, root)
     ws.replace_partitions(mart, "website_events_mart_weekly", ["time_grain", "ds"])
     return ws.read("website_events_mart_weekly", mart.schema)

@@ -56,6 +56,26 @@ def test_a_task_of_the_website_fact_has_a_bounded_number_of_rows(spark, monkeypa
     assert fact.select(F.spark_partition_id()).distinct().count() >= 40
 
 
+def test_visitors_of_the_mart_are_sent_once_for_all_levels(spark, tmp_path):
+    rows = spark.range(3000).selectExpr(
+        "concat('2023-01-0', 1 + id % 3) ds", "string(id % 4) dim_country", "string(id % 2) dim_device", "string(id % 5) dim_action_type",
+        "if(id % 7 = 0, null, id % 101) logged_out_user_id", "if(id % 4 = 0, null, string(id % 53)) user_id", "id % 9 num_events",
+    )
+    rows.write.parquet(f"{tmp_path}/counted")
+    counted = spark.read.parquet(f"{tmp_path}/counted")
+    mart = website_fact.mart_frame(counted, ["ds"], 17 * website_fact.VISITORS_PER_TASK)
+    assert plan_of(mart).count(", 17), REPARTITION") == 2  # the number of tasks follows the rows
+    copied = [line for line in plan_of(mart).splitlines() if "Expand [" in line]
+    assert copied and not any("user_id" in line for line in copied)
+    counts = [F.sum("num_events").alias("e"), F.count_distinct("logged_out_user_id").alias("v"), F.count_distinct("user_id").alias("u")]
+    dims = ["dim_country", "dim_device", "dim_action_type"]
+    expected = Counter()
+    for level, kept in {"country_device_action": dims, "country": dims[:1], "action": dims[2:], "overall": []}.items():
+        named = [F.col(d) if d in kept else F.lit("Overall").alias(d) for d in dims]
+        expected += Counter(map(tuple, counted.groupBy("ds", *kept).agg(*counts).select("ds", F.lit(level), *named, "e", "v", "u").collect()))
+    assert Counter(map(tuple, mart.collect())) == expected
+
+
 def test_periods_are_dealt_by_visitor_before_they_are_added_up(spark):
     schema = "ds string, dim_country string, dim_device string, dim_action_type string, logged_out_user_id long, user_id string, num_events long"
     plan = plan_of(website_fact.by_period(spark.createDataFrame([], schema).unionAll(spark.range(5).selectExpr("'2023-01-01'", "'a'", "'b'", "'c'", "id", "'u'", "1L"))))
